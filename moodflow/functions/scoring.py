@@ -152,6 +152,10 @@ def score(df: DataFrame, lex: Lexicon, words_col: str = "words", key: str = "lin
     """
     if lex.inline:
         hits, total = score_columns(F.col(words_col), lex)
+    elif df.isStreaming:
+        raise ValueError("streams need a lexicon small enough to inline "
+                         f"(at most {MAX_INLINE_TERMS} polarity terms)")
+    if lex.inline:
         scored = df.withColumns({"_hits": hits, "_total": total})
     else:
         scored = _score_by_join(df, lex, words_col, key)
