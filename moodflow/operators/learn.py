@@ -2,10 +2,11 @@
 
 Classifier: human ratings give each rated post a label (its most frequent
 usable rating; ties skipped). Posts with ``post_id % 5 == 0`` are held out.
-Features come from the text only: hashed lower-cased words (TF-IDF) plus the
-lexicon scorer's own signals (polarity, hits, label). A multinomial logistic
-regression is fitted with Spark ML; its regularisation is chosen by
-cross-validation on the training posts. The fitted pipeline is saved so a
+Features come from the text only: hashed lower-cased word counts plus the
+lexicon scorer's label. Multinomial naive Bayes is fitted with Spark ML (one
+aggregation pass per fit). Cross-validation on the training posts decides
+between it and the lexicon scorer, so small or noisy rating sets do not make
+labels worse than the lexicon's. The choice and pipeline are saved so a
 stream can score with the same model.
 
 Lexicon expansion: polarity spreads from known words to unknown words that
@@ -17,10 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,10 @@ from moodflow.functions.scoring import Lexicon, resolve_lexicon, score
 from moodflow.functions.text import words
 
 HELD_OUT_MODULUS = 5
-NUM_FEATURES = 1 << 16
+# Fewer labelled training posts than this are too few to fit word weights;
+# the lexicon scorer labels posts instead.
+MIN_TRAINING_POSTS = 100
+NUM_FEATURES = 1 << 14
 
 
 def usable_ratings(rated: DataFrame) -> DataFrame:
@@ -79,51 +81,91 @@ def _index_label(col: str) -> Column:
 
 @dataclass
 class TrainedClassifier:
-    model: PipelineModel
+    """A fitted text classifier.
+
+    ``model`` is a Spark ML pipeline (hashed word counts plus the lexicon's
+    label as features, multinomial naive Bayes), or None when
+    cross-validation on the training posts found the lexicon scorer itself
+    more accurate; predictions then follow the lexicon.
+    """
+
+    model: PipelineModel | None
     lex: Lexicon
     held_out_model: float | None
     held_out_lexicon: float | None
     held_out_posts: int
+    cv_model: float | None = None
+    cv_lexicon: float | None = None
 
     def predict(self, df: DataFrame, text_col: str = "text", key: str = "line_id") -> DataFrame:
         """Add ``sentiment`` predicted from the text of each row."""
         feats = text_features(df, self.lex, text_col, key)
+        keep = list(df.columns)
+        if self.model is None:
+            return feats.select(*keep, F.col("lexicon_label").alias("sentiment"))
         out = self.model.transform(feats)
-        keep = [c for c in df.columns]
         return out.select(*keep, _index_label("prediction").alias("sentiment"))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        """Save the pipeline (or the lexicon choice) for a streaming scorer to load."""
+        spark = SparkSession.getActiveSession()
+        if self.model is not None:
+            self.model.write().overwrite().save(f"{path}/pipeline")
+        spark.createDataFrame(
+            [("naive_bayes" if self.model is not None else "lexicon", self.cv_model, self.cv_lexicon)],
+            "kind string, cv_model double, cv_lexicon double").write.mode("overwrite").parquet(
+            f"{path}/choice")
+
+
+def _pipeline(smoothing: float) -> Pipeline:
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
+    assemble = VectorAssembler(inputCols=["tf", "lex_pos", "lex_neg", "lex_neu"], outputCol="features")
+    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial",
+                    smoothing=smoothing)
+    return Pipeline(stages=[tf, assemble, nb])
 
 
-def train_classifier(rated: DataFrame, lexicon: DataFrame, seed: int = 7) -> TrainedClassifier:
-    """Fit the classifier on non-held-out rated posts and report held-out agreement."""
+def _accuracy(predicted: DataFrame) -> float | None:
+    return predicted.select(F.avg((F.col("prediction") == F.col("label_idx")).cast("double"))).first()[0]
+
+
+def train_classifier(rated: DataFrame, lexicon: DataFrame, folds: int = 5,
+                     smoothing: float = 1.0) -> TrainedClassifier:
+    """Fit on non-held-out rated posts; report held-out agreement of model and lexicon.
+
+    Model choice uses only training posts: ``folds``-fold cross-validation
+    compares naive Bayes with the lexicon scorer, and the better one (the
+    lexicon on ties) labels posts. Held-out posts are used for the report only.
+    """
     lex = Lexicon.load(lexicon)
     labelled = post_labels(rated).withColumn("label_idx", _label_index("label"))
-    feats = text_features(labelled, lex, key="post_id").cache()
+    feats = text_features(labelled, lex, key="post_id").withColumn(
+        "_fold", F.pmod(F.xxhash64("post_id"), F.lit(folds))).cache()
     held = F.pmod(F.col("post_id"), F.lit(HELD_OUT_MODULUS)) == 0
     train = feats.where(~held)
     test = feats.where(held)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=1)
-    assemble = VectorAssembler(inputCols=["tfidf", "lex_pos", "lex_neg", "lex_neu",
-                                          "lex_polarity", "lex_hits"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                            maxIter=100)
-    pipeline = Pipeline(stages=[tf, idf, assemble, lr])
-    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0])
-                              .addGrid(lr.elasticNetParam, [0.0]).build())
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_idx", predictionCol="prediction",
-                                                  metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=3, seed=seed)
-    model = cv.fit(train).bestModel
-    scored = model.transform(test).select(
-        (F.col("prediction") == F.col("label_idx")).cast("double").alias("m"),
-        (F.col("lexicon_label") == F.col("label")).cast("double").alias("x")).agg(
-        F.avg("m"), F.avg("x"), F.count(F.lit(1))).first()
+    lex_hit = (F.col("lexicon_label") == F.col("label")).cast("double")
+    cv_lex, n_train = train.select(F.avg(lex_hit), F.count(F.lit(1))).first()
+    fold_scores = []
+    for k in range(folds if n_train >= MIN_TRAINING_POSTS else 0):
+        fit_part = train.where(F.col("_fold") != k)
+        eval_part = train.where(F.col("_fold") == k)
+        if fit_part.limit(1).count() == 0 or eval_part.limit(1).count() == 0:
+            continue
+        acc = _accuracy(_pipeline(smoothing).fit(fit_part).transform(eval_part))
+        fold_scores.append((acc, eval_part.count()))
+    total = sum(n for _, n in fold_scores)
+    cv_model = sum(a * n for a, n in fold_scores) / total if total else None
+    use_model = cv_model is not None and cv_lex is not None and cv_model > cv_lex
+    model = _pipeline(smoothing).fit(train) if use_model else None
+    if model is not None:
+        held_model = _accuracy(model.transform(test))
+    else:
+        held_model = test.select(F.avg(lex_hit)).first()[0]
+    held_lex = test.select(F.avg(lex_hit)).first()[0]
+    n_test = test.count()
     feats.unpersist()
-    return TrainedClassifier(model, lex, scored[0], scored[1], int(scored[2]))
+    return TrainedClassifier(model, lex, held_model, held_lex, n_test, cv_model, cv_lex)
 
 
 def expand_lexicon(spark: SparkSession, word_lists: DataFrame, lexicon: DataFrame,

@@ -8,9 +8,11 @@ stored rows into the final answer. ``first_deliveries`` and
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -69,6 +71,10 @@ def sessions_result(spark: SparkSession, target: str, gap_minutes: int = 30) ->
     return sessions_from_partials(stored_output(spark, target, "partial_sessions"), gap_minutes)
 
 
+# Ship moodflow's Python functions to workers by value, so grouped-state
+# functions run even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules["moodflow"])
+
 DEDUP_SCHEMA = "post_id long, kafka_partition int, msg_offset long, msg_ts timestamp"
 
 
