@@ -109,15 +109,35 @@ def _map_literal(d: dict, value_type: str) -> Column:
                              F.array(*[F.lit(d[k]) for k in keys]).cast(f"array<{value_type}>"))
 
 
-def _hit_value(weight: Column, lw: Column, i: Column, intens: Column, negs: Column) -> Column:
-    """Signed integer value of a hit at position ``i`` of lower-cased words ``lw``."""
-    prev_pct = F.try_element_at(intens, F.get(lw, i - 1))
+def _bucketed_lookup(d: dict[str, int]):
+    """A lookup function over a map literal split by first character.
+
+    Spark searches a map literal linearly, so a word is first routed to the
+    small map of its first character: about (keys / letters) comparisons per
+    word instead of (keys / 2).
+    """
+    buckets: dict[str, dict[str, int]] = {}
+    for k, v in d.items():
+        buckets.setdefault(k[:1], {})[k] = v
+    if not buckets:
+        return lambda w: F.lit(None).cast("int")
+    outer = F.map_from_arrays(
+        F.array(*[F.lit(k) for k in sorted(buckets)]),
+        F.array(*[_map_literal(buckets[k], "int") for k in sorted(buckets)]))
+    return lambda w: F.try_element_at(F.try_element_at(outer, F.substring(w, 1, 1)), w)
+
+
+def _hit_value(info: Column, i: Column) -> Column:
+    """Signed integer value of a hit at position ``i`` of per-word lexicon info."""
+    here, prev = F.get(info, i), F.get(info, i - 1)
+    prev_pct = prev["pct"]
     p = F.coalesce(prev_pct, F.lit(100))
-    b = F.when(prev_pct.isNotNull(), F.get(lw, i - 2)).otherwise(F.get(lw, i - 1))
-    raw = weight.cast("long") * p.cast("long")
+    b = F.when(prev_pct.isNotNull(), F.get(info, i - 2)["neg"]).otherwise(prev["neg"])
+    raw = here["weight"].cast("long") * p.cast("long")
     clamped = F.least(F.greatest(raw, F.lit(-10000)), F.lit(10000))
-    negated = F.coalesce(F.array_contains(negs, b), F.lit(False))
-    return F.when(weight.isNotNull(), clamped * F.when(negated, F.lit(-1)).otherwise(F.lit(2)))
+    negated = F.coalesce(b, F.lit(False))
+    return F.when(here["weight"].isNotNull(),
+                  clamped * F.when(negated, F.lit(-1)).otherwise(F.lit(2)))
 
 
 def label(total: Column) -> Column:
@@ -131,17 +151,34 @@ def polarity_of(total: Column, hits: Column) -> Column:
     return F.when(hits > 0, total / (F.lit(20000.0) * hits)).otherwise(F.lit(0.0))
 
 
-def score_columns(word_array: Column, lex: Lexicon) -> tuple[Column, Column]:
-    """Row-local (inline) scoring: returns ``(hits, total)`` columns."""
-    pol = _map_literal(lex.polarity, "int")
+def word_info(word_array: Column, lex: Lexicon, with_polarity: bool = True) -> Column:
+    """Per word: lexicon weight (polarity terms), intensifier pct and negator flag."""
+    pol = _bucketed_lookup(lex.polarity or {}) if with_polarity else None
     intens = _map_literal(lex.intensifiers, "int")
     negs = F.array(*[F.lit(t) for t in lex.negators]).cast("array<string>")
-    lw = F.transform(word_array, lambda w: F.lower(w))
-    values = F.transform(
-        lw, lambda w, i: _hit_value(F.try_element_at(pol, w), lw, i, intens, negs))
-    hits = F.size(F.filter(values, lambda v: v.isNotNull())).cast("int")
-    total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + F.coalesce(v, F.lit(0)))
-    return hits, total
+
+    def one(w: Column) -> Column:
+        lw = F.lower(w)
+        weight = pol(lw) if pol else F.lit(None).cast("int")
+        return F.struct(weight.alias("weight"), F.try_element_at(intens, lw).alias("pct"),
+                        F.array_contains(negs, lw).alias("neg"))
+    return F.transform(word_array, one)
+
+
+def _with_score(df: DataFrame, words_col: str, lex: Lexicon) -> DataFrame:
+    """Row-local (inline) scoring: adds ``_hits`` and ``_total``.
+
+    The per-word lexicon info and the hit values are materialised as columns
+    one step at a time, so each word is looked up once and every later
+    expression reads the arrays instead of recomputing them.
+    """
+    staged = df.withColumn("_info", word_info(F.col(words_col), lex))
+    staged = staged.withColumn("_vals", F.transform("_info", lambda x, i: _hit_value(F.col("_info"), i)))
+    return staged.withColumns({
+        "_hits": F.size(F.filter("_vals", lambda v: v.isNotNull())).cast("int"),
+        "_total": F.aggregate("_vals", F.lit(0).cast("long"),
+                              lambda acc, v: acc + F.coalesce(v, F.lit(0))),
+    }).drop("_info", "_vals")
 
 
 def score(df: DataFrame, lex: Lexicon, words_col: str = "words", key: str = "line_id") -> DataFrame:
@@ -151,12 +188,10 @@ def score(df: DataFrame, lex: Lexicon, words_col: str = "words", key: str = "lin
     ``key`` must identify rows uniquely; it is only used by the join strategy.
     """
     if lex.inline:
-        hits, total = score_columns(F.col(words_col), lex)
+        scored = _with_score(df, words_col, lex)
     elif df.isStreaming:
         raise ValueError("streams need a lexicon small enough to inline "
                          f"(at most {MAX_INLINE_TERMS} polarity terms)")
-    if lex.inline:
-        scored = df.withColumns({"_hits": hits, "_total": total})
     else:
         scored = _score_by_join(df, lex, words_col, key)
     out = scored.withColumns({
@@ -168,19 +203,25 @@ def score(df: DataFrame, lex: Lexicon, words_col: str = "words", key: str = "lin
 
 
 def _score_by_join(df: DataFrame, lex: Lexicon, words_col: str, key: str) -> DataFrame:
-    intens = _map_literal(lex.intensifiers, "int")
-    negs = F.array(*[F.lit(t) for t in lex.negators]).cast("array<string>")
-    lw = F.transform(F.col(words_col), lambda w: F.lower(w))
-    exploded = (df.select(F.col(key).alias("_k"), lw.alias("_lw"))
-                  .select("_k", "_lw", F.posexplode("_lw").alias("_i", "_w")))
+    """Join strategy: polarity terms joined to exploded words, sums joined back.
+
+    Only hits leave the row (words that match a polarity term); their
+    values are summed per post and joined back with a left join.
+    """
+    info = word_info(F.col(words_col), lex, with_polarity=False)
+    exploded = (df.select(F.col(key).alias("_k"), F.transform(F.col(words_col), lambda w: F.lower(w))
+                          .alias("_lw"), info.alias("_info"))
+                  .select("_k", "_info", F.posexplode("_lw").alias("_i", "_w")))
     hits = exploded.join(lex.polarity_df.withColumnRenamed("term", "_w"), "_w")
-    values = hits.select(
-        "_k", _hit_value(F.col("weight"), F.col("_lw"), F.col("_i"), intens, negs).alias("_v"))
-    per_post = values.groupBy("_k").agg(F.count("*").cast("int").alias("_hits"),
+    filled = hits.withColumn("_info", F.transform(
+        "_info", lambda x, j: F.when(j == F.col("_i"), x.withField("weight", F.col("weight")))
+                               .otherwise(x)))
+    values = filled.select("_k", _hit_value(F.col("_info"), F.col("_i")).alias("_v"))
+    per_post = values.groupBy("_k").agg(F.count(F.lit(1)).cast("int").alias("_hits"),
                                         F.sum("_v").alias("_total"))
     return (df.join(per_post, df[key] == per_post["_k"], "left").drop("_k")
               .withColumns({"_hits": F.coalesce("_hits", F.lit(0)),
                             "_total": F.coalesce("_total", F.lit(0).cast("long"))}))
 
 
-__all__ = ["resolve_lexicon", "Lexicon", "score", "score_columns", "label", "polarity_of"]
+__all__ = ["resolve_lexicon", "Lexicon", "score", "word_info", "label", "polarity_of"]

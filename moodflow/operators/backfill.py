@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.scoring import Lexicon
 from moodflow.operators.enrich import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, all_counts,
-                                       enrich, fence, with_window)
+                                       enrich, with_window)
 from moodflow.sources import archive
 
 TERM_COLUMN = {SENTIMENT: None, TAG_SENTIMENT: "tag", WORD_SENTIMENT: "word"}
@@ -26,7 +26,7 @@ def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target:
     lost executor recomputes from the written copy. Returns the three tables
     read back in long form ``table_name, window_end, term, sentiment, count``.
     """
-    classified = fence(archive.classify(lines.select("line_id", "value")))
+    classified = archive.classify(lines.select("line_id", "value"))
     staged_path = f"{target}/_classified"
     (classified.where(F.col("status").isin(archive.POST, archive.REJECTED))
                .select("line_id", "status", "reason", "value", "text", "created_at")

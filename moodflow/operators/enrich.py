@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moodflow.functions.scoring import Lexicon, score
 from moodflow.functions.text import clean_text, hashtags, words
 from moodflow.functions.timebuckets import window_end
+from moodflow.operators.fence import fence
 
 SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT = "sentiment", "tag_sentiment", "word_sentiment"
 
@@ -40,17 +41,6 @@ def enrich(posts: DataFrame, lex: Lexicon, text_col: str = "text",
     return fence(scored)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Stop the optimizer from inlining computed columns into later operators.
-
-    Catalyst pushes filters through projections by substituting expressions,
-    which would evaluate the regex cleaning and scoring more than once. An
-    ``inline`` of a one-element array is a generator it does not push through.
-    """
-    cols = df.columns
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
-
-
 def tag_occurrences(enriched: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per element of a post's tags: key, 1-based position, tag, label."""
     return enriched.select(key, "sentiment", F.posexplode("tags").alias("pos", "tag")).select(

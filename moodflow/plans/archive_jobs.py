@@ -16,11 +16,11 @@ from moodflow.operators.enrich import (distinct_posts, duplicate_post_ids, enric
 from moodflow.operators.keywords import match_campaigns, normalise_terms
 from moodflow.session import fresh_dir
 from moodflow.sources import archive
-from moodflow.sources.tables import read_table
+from moodflow.sources.tables import read_balanced, read_table
 
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "archive_lines")
+    return read_balanced(spark, d, "archive_lines")
 
 
 def _posts(spark: SparkSession, d: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -15,13 +15,13 @@ from moodflow.operators.replay import publish_to_files, replay_messages
 from moodflow.operators.store import WordCountStore
 from moodflow.session import fresh_dir
 from moodflow.sources import archive
-from moodflow.sources.tables import read_table
+from moodflow.sources.tables import read_balanced, read_table
 
 log = logging.getLogger(__name__)
 
 
 def _posts(spark: SparkSession, d: str) -> DataFrame:
-    return archive.parse_posts(read_table(spark, d, "archive_lines"))
+    return archive.parse_posts(read_balanced(spark, d, "archive_lines"))
 
 
 def _lexicon_df(spark: SparkSession, d: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _lexicon_df(spark: SparkSession, d: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, d: str) -> DataFrame:
     """Confusion counts between human ratings and the lexicon scorer's labels."""
-    ratings = usable_ratings(read_table(spark, d, "rated_posts"))
+    ratings = usable_ratings(read_balanced(spark, d, "rated_posts"))
     scored = text_features(ratings, Lexicon.load(_lexicon_df(spark, d)), key="rating_id")
     return (scored.groupBy("rating", F.col("lexicon_label").alias("predicted"))
                   .agg(F.count(F.lit(1)).alias("ratings")))
@@ -86,7 +86,7 @@ def count_store_upsert(spark: SparkSession, d: str, root: str | None = None) ->
 
 def archive_to_topic(spark: SparkSession, d: str, topic_dir: str | None = None) -> DataFrame:
     """Replay every non-empty archived line as an unkeyed message; report the count."""
-    messages = replay_messages(read_table(spark, d, "archive_lines"))
+    messages = replay_messages(read_balanced(spark, d, "archive_lines"))
     path = topic_dir or fresh_dir(spark, "posts-topic")
     published = publish_to_files(messages, path)
     log.info("published %d lines to %s", published, path)

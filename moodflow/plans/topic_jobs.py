@@ -15,7 +15,7 @@ from moodflow.functions.records import parse_delimited
 from moodflow.functions.scoring import Lexicon
 from moodflow.session import fresh_dir
 from moodflow.sources import archive
-from moodflow.sources.tables import read_table
+from moodflow.sources.tables import balance, read_table
 from moodflow.sources.topic import (FLAT_TOPIC, POSTS_TOPIC, classify_messages, decode_payload,
                                     distinct_messages, message_table, message_table_stream,
                                     partition_stats, table_glob)
@@ -23,7 +23,7 @@ from moodflow.streaming import consumer, queries
 
 
 def _messages(spark: SparkSession, d: str) -> DataFrame:
-    return message_table(spark, d)
+    return balance(message_table(spark, d))
 
 
 def _stream(spark: SparkSession, d: str) -> DataFrame:

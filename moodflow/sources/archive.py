@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.timebuckets import parse_utc
+from moodflow.operators.fence import fence
 from moodflow.session import apply_required_conf
 
 DROPPED, REJECTED, SKIPPED, POST = "dropped", "rejected", "skipped", "post"
@@ -82,12 +83,15 @@ def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False) ->
     """
     apply_required_conf(df.sparkSession)
     value = F.col(value_col)
-    v = F.try_parse_json(value)
+    # Parse once into a column; everything below reads the parsed column.
+    staged = df.withColumn("_v", F.try_parse_json(value))
+    v = F.col("_v")
+    staged = staged.withColumn("_tt", F.schema_of_variant(F.variant_get(v, "$.text", "variant")))
+    text_type = F.col("_tt")
     is_empty = value.isNull() | (value == "")
     # A parsed document is an object exactly when its first non-blank
     # character opens one; cheaper than asking for the whole document schema.
     is_object = value.rlike(r"^[ \t\r\n]*\{")
-    text_type = F.schema_of_variant(F.variant_get(v, "$.text", "variant"))
     status = (F.when(is_empty, F.lit(DROPPED))
                .when(v.isNull(), F.lit(REJECTED))
                .when(~is_object, F.lit(REJECTED))
@@ -99,21 +103,22 @@ def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False) ->
                .when(~is_object, F.lit(NOT_OBJECT))
                .when(text_type.isNull() | (text_type == "STRING"), F.lit(None))
                .otherwise(F.lit(TEXT_NOT_STRING)))
-    staged = df.withColumn("_v", v).withColumn("status", status).withColumn("reason", reason)
-    vv = F.col("_v")
+    staged = staged.withColumns({"status": status, "reason": reason})
     is_post = F.col("status") == POST
     fields = {
-        "post_id": _integer(vv, "$.id"),
-        "text": F.try_variant_get(vv, "$.text", "string"),
-        "created_at": parse_utc(_string(vv, "$.created_at")),
-        "user_id": F.try_variant_get(vv, "$.user.id_str", "string"),
-        "location": F.try_variant_get(vv, "$.user.location", "string"),
-        "followers_count": _integer(vv, "$.user.followers_count"),
-        "favorite_count": _integer(vv, "$.favorite_count"),
-        "retweet_count": _integer(vv, "$.retweet_count"),
+        "post_id": _integer(v, "$.id"),
+        "text": F.try_variant_get(v, "$.text", "string"),
+        "created_at": parse_utc(_string(v, "$.created_at")),
+        "user_id": F.try_variant_get(v, "$.user.id_str", "string"),
+        "location": F.try_variant_get(v, "$.user.location", "string"),
+        "followers_count": _integer(v, "$.user.followers_count"),
+        "favorite_count": _integer(v, "$.favorite_count"),
+        "retweet_count": _integer(v, "$.retweet_count"),
     }
-    out = staged.withColumns({k: F.when(is_post, c) for k, c in fields.items()})
-    return out.withColumnRenamed("_v", "doc") if keep_doc else out.drop("_v")
+    out = staged.withColumns({k: F.when(is_post, c) for k, c in fields.items()}).drop("_tt")
+    out = out.withColumnRenamed("_v", "doc") if keep_doc else out.drop("_v")
+    # Fence so later filters on status are not rewritten into the parse.
+    return fence(out)
 
 
 def post_documents(lines: DataFrame) -> DataFrame:
