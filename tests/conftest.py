@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -64,24 +64,34 @@ def duck(tables_dir: str, names: list[str]) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
+
+
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in rows),
-                  key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(spark_rows, other_rows):
     a, b = normalise(spark_rows), normalise(other_rows)
     assert len(a) == len(b), f"{len(a)} rows vs {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert _same(x, y), f"{x} != {y}"
