@@ -85,19 +85,27 @@ class Lexicon:
 
     @classmethod
     def load(cls, lexicon: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> "Lexicon":
-        resolved = resolve_lexicon(lexicon).cache()
-        modifiers = resolved.where(F.col("kind") != POLARITY)
-        n_mod = modifiers.count()
-        if n_mod > MAX_MODIFIER_TERMS:
-            raise ValueError(f"{n_mod} intensifier and negator terms exceed {MAX_MODIFIER_TERMS}")
-        mods = [(r.term, r.kind, r.weight) for r in modifiers.collect()]
+        """Resolve ``lexicon`` and hold it for scoring, after a size check.
+
+        One bounded collect brings at most ``max_inline + MAX_MODIFIER_TERMS + 1``
+        resolved entries to the driver; a larger lexicon keeps its polarity
+        terms as a DataFrame (join strategy) and collects only the modifiers.
+        """
+        resolved = resolve_lexicon(lexicon)
+        bound = max_inline + MAX_MODIFIER_TERMS
+        rows = resolved.limit(bound + 1).collect()
+        entries = [(r.term, r.kind, r.weight) for r in rows]
+        n_pol = sum(1 for _, k, _ in entries if k == POLARITY)
+        if len(rows) <= bound and n_pol <= max_inline:
+            lex = cls.from_entries(entries)
+            if len(lex.intensifiers) + len(lex.negators) > MAX_MODIFIER_TERMS:
+                raise ValueError(f"more than {MAX_MODIFIER_TERMS} intensifier and negator terms")
+            return lex
+        modifiers = resolved.where(F.col("kind") != POLARITY).limit(MAX_MODIFIER_TERMS + 1).collect()
+        if len(modifiers) > MAX_MODIFIER_TERMS:
+            raise ValueError(f"more than {MAX_MODIFIER_TERMS} intensifier and negator terms")
+        base = cls.from_entries([(r.term, r.kind, r.weight) for r in modifiers])
         polarity_df = resolved.where(F.col("kind") == POLARITY).select("term", "weight")
-        n_pol = polarity_df.count()
-        base = cls.from_entries(mods)
-        if n_pol <= max_inline:
-            pol = {r.term: int(r.weight) for r in polarity_df.collect()}
-            resolved.unpersist()
-            return cls(pol, base.intensifiers, base.negators)
         return cls(None, base.intensifiers, base.negators, polarity_df)
 
 

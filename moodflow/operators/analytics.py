@@ -42,17 +42,17 @@ def user_profile(scored: DataFrame) -> DataFrame:
 def top_posters(posts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` accounts with the most posts and their share of all posts.
 
-    The share's denominator is one global count, fetched as a scalar; the
-    ranking is a global top-``n`` (per-partition top-n, then a merge).
+    The share's denominator is a scalar subquery over the same per-account
+    aggregate (its exchange is reused); the ranking is a global top-``n``
+    (per-partition top-n, then a merge of n rows per partition).
     """
     per_user = (posts.where(F.col("user_id").isNotNull())
                      .groupBy("user_id").agg(F.count(F.lit(1)).alias("posts")))
-    total = posts.where(F.col("user_id").isNotNull()).count()
+    total = per_user.select(F.sum("posts")).scalar()
     top = per_user.orderBy(F.desc("posts"), F.asc("user_id")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("posts"), F.asc("user_id"))).cast("int"))
-    return ranked.select("rank", "user_id", "posts",
-                         (F.col("posts") / F.lit(float(max(total, 1)))).alias("share"))
+    return ranked.select("rank", "user_id", "posts", (F.col("posts") / total).alias("share"))
 
 
 def engagement(scored: DataFrame) -> DataFrame:

@@ -28,11 +28,12 @@ def heavy_words(occurrences: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Words holding at least ``min_share`` of their label's word occurrences.
 
     Counts per (label, word) combine map-side before the shuffle, so a hot
-    word costs one partial row per partition; the label totals are a second,
-    tiny aggregate. Shares are exact, well inside the allowed error.
+    word costs one partial row per partition; the label totals (one row per
+    label, so a bounded broadcast) are summed from that aggregate. Shares are exact, well inside the allowed error.
     """
     per_word = occurrences.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("n"))
-    totals = occurrences.groupBy("sentiment").agg(F.count(F.lit(1)).alias("total"))
+    # totals come from the per-word aggregate, so both sides share one exchange
+    totals = per_word.groupBy("sentiment").agg(F.sum("n").alias("total"))
     return (per_word.join(F.broadcast(totals), "sentiment")
                     .select("sentiment", "word", (F.col("n") / F.col("total")).alias("est_share"))
                     .where(F.col("est_share") >= min_share))

@@ -99,16 +99,18 @@ def all_counts(windowed: DataFrame) -> DataFrame:
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One line per post: for each non-null ``post_id`` the smallest ``line_id``.
 
-    Lines with a null ``post_id`` are all kept. Copies are resolved with one
-    aggregate (``min`` of a struct led by ``line_id``), which combines map-side;
-    null ids bypass the shuffle, so they cannot pile up in one task.
+    Lines with a null ``post_id`` are all kept. One aggregate in one pass:
+    the grouping key is the post id, or the line id for lines without one
+    (tagged apart so the two never collide), so null ids spread across tasks
+    instead of forming one hot group; ``min`` of a struct led by ``line_id``
+    keeps the first line's fields and combines map-side.
     """
     cols = [c for c in posts.columns if c != "post_id"]
-    keyed = posts.where(F.col("post_id").isNotNull())
-    firsts = (keyed.groupBy("post_id")
-                   .agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("r"))
-                   .select("post_id", "r.*"))
-    return firsts.unionByName(posts.where(F.col("post_id").isNull()))
+    key = F.struct(F.col("post_id").isNull().alias("no_id"),
+                   F.coalesce(F.col("post_id"), F.col("line_id")).alias("id"))
+    firsts = (posts.groupBy(key.alias("_key"))
+                   .agg(F.min(F.struct(*[F.col(c) for c in cols], F.col("post_id"))).alias("r")))
+    return firsts.select(*[F.col(f"r.{c}").alias(c) for c in posts.columns])
 
 
 def duplicate_post_ids(posts: DataFrame) -> DataFrame:

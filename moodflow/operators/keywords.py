@@ -32,9 +32,9 @@ def match_campaigns(posts: DataFrame, terms: DataFrame, key: str,
     ``posts`` needs ``words``; ``matched`` is the number of distinct
     normalised terms of that campaign found in the post.
     """
-    n = terms.count()
-    if n <= MAX_INLINE_TERMS:
-        return _match_inline(posts, terms.collect(), key, carry)
+    rows = terms.limit(MAX_INLINE_TERMS + 1).collect()
+    if len(rows) <= MAX_INLINE_TERMS:
+        return _match_inline(posts, rows, key, carry)
     return _match_by_join(posts, terms, key, carry)
 
 

@@ -144,19 +144,19 @@ def daily_top_tags(tag_counts: DataFrame, n: int = 10) -> DataFrame:
                  .where(F.col("rank") <= n).select("day", "rank", "tag", "mentions"))
 
 
-def trending_tags(tag_counts: DataFrame, n: int = 20) -> DataFrame:
+def trending_tags(tag_counts: DataFrame, n: int = 20, latest_micros: int | None = None) -> DataFrame:
     """Tags whose mentions grew most in the last hour against the hour before.
 
     T is the latest window_end; current counts windows in (T-1h, T], previous
     in (T-2h, T-1h]; score = (current + 1) / (previous + 1) for current >= 1.
-    T is one scalar, fetched first so the two-hour range prunes the scan.
+    ``latest_micros`` gives T when the caller knows it (so the two-hour range
+    can prune the scan); otherwise T comes from a scalar subquery.
     """
-    t = tag_counts.agg(F.max(F.unix_micros("window_end"))).first()[0]
-    if t is None:
-        return tag_counts.sparkSession.createDataFrame(
-            [], "tag string, current bigint, previous bigint, score double")
     hour = F.make_dt_interval(F.lit(0), F.lit(1))
-    tt = F.timestamp_micros(F.lit(t))
+    if latest_micros is None:
+        tt = tag_counts.select(F.max("window_end")).scalar()
+    else:
+        tt = F.timestamp_micros(F.lit(latest_micros))
     recent = tag_counts.where((F.col("window_end") > tt - hour - hour) & (F.col("window_end") <= tt))
     cur = F.col("window_end") > tt - hour
     per_tag = recent.groupBy("tag").agg(
@@ -197,16 +197,12 @@ def tag_bursts(tag_counts: DataFrame,
     """
     hour = hour_start(window_start_of_end(F.col("window_end")))
     hourly = tag_counts.groupBy("tag", hour.alias("hour_start")).agg(F.sum("count").alias("m"))
-    h0 = tag_counts.agg(F.min(F.unix_micros(hour))).first()[0]
+    h0 = tag_counts.select(F.min(hour)).scalar()
     hnum = (F.unix_seconds(F.col("hour_start")) / 3600).cast("long")
     w = (Window.partitionBy("tag").orderBy(hnum)
                .rangeBetween(-lookback_hours, -1))
     with_base = hourly.withColumn("baseline", F.coalesce(F.sum("m").over(w), F.lit(0)) / lookback_hours)
-    if h0 is None:
-        return with_base.limit(0).select("tag", "hour_start", F.col("m").cast("long").alias("mentions"),
-                                         F.col("baseline").cast("double"))
-    gate = F.col("hour_start") >= F.timestamp_micros(F.lit(h0)) + F.make_dt_interval(
-        F.lit(0), F.lit(lookback_hours))
+    gate = F.col("hour_start") >= h0 + F.make_dt_interval(F.lit(0), F.lit(lookback_hours))
     return (with_base.where(gate)
                      .where((F.col("m") >= min_mentions) & (F.col("m") >= factor * F.col("baseline")))
                      .select("tag", "hour_start", F.col("m").cast("long").alias("mentions"),

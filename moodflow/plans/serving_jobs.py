@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodflow.functions.timebuckets import format_utc, parse_utc
 from moodflow.operators import serving
-from moodflow.sources.counts import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, merged_history,
-                                     merged_table)
+from moodflow.sources.counts import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, merge_history,
+                                     merged_history, merged_table, valid_count)
+from moodflow.sources.tables import read_table
 
 
 def _sentiment(spark: SparkSession, d: str) -> DataFrame:
@@ -109,8 +112,23 @@ def daily_top_tags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def trending_tags(spark: SparkSession, d: str) -> DataFrame:
-    """Tags growing most in the last stored hour."""
-    return serving.trending_tags(_tags(spark, d), 20)
+    """Tags growing most in the last stored hour.
+
+    The latest counted batch time is found first (two columns scanned); the
+    stored rows are then read only for the last two hours, with the time
+    range pushed into the Parquet scan as a comparison on the fixed-width
+    time text.
+    """
+    stored = read_table(spark, d, TAG_SENTIMENT)
+    latest = stored.where(valid_count()).agg(F.max("timestamp")).first()[0]
+    if latest is None:
+        return serving.trending_tags(_tags(spark, d), 20)
+    t = spark.createDataFrame([(latest,)], "t string").select(
+        F.unix_micros(parse_utc(F.col("t"))).alias("us"),
+        format_utc(parse_utc(F.col("t")) - F.make_dt_interval(F.lit(0), F.lit(2))).alias("lo")).first()
+    recent = stored.where(F.col("timestamp") > F.lit(t.lo))
+    merged = merge_history(recent, TAG_SENTIMENT).withColumnRenamed("term", "tag")
+    return serving.trending_tags(merged, 20, latest_micros=t.us)
 
 
 def tag_net_sentiment(spark: SparkSession, d: str) -> DataFrame:
