@@ -119,6 +119,70 @@ def write_typed_counts(counts: DataFrame, path: str, run_id: int | None = None,
         out.write.mode("overwrite").parquet(path)
 
 
-def read_typed_counts(spark: SparkSession, path: str, table_name: str) -> DataFrame:
+def read_typed_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed count table written by ``write_typed_counts``."""
     return spark.read.parquet(path)
+
+
+# Column types for JDBC targets: text columns as VARCHAR of the stored widths
+# (some databases map Spark strings to CLOB, which refuses equality pushdown).
+JDBC_COLUMN_TYPES = {
+    SENTIMENT: "timestamp VARCHAR(50), sentiment VARCHAR(25), count VARCHAR(25)",
+    TAG_SENTIMENT: "timestamp VARCHAR(50), tag VARCHAR(300), sentiment VARCHAR(25), count VARCHAR(25)",
+    WORD_SENTIMENT: "timestamp VARCHAR(50), word VARCHAR(300), sentiment VARCHAR(25), count VARCHAR(25)",
+}
+
+
+def create_count_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
+    """Define the three typed count tables as Parquet tables at ``location``.
+
+    Each is partitioned by ``run_id`` and ``batch_id`` so a replayed batch
+    overwrites only its own partition. Returns the qualified table names.
+    """
+    names = []
+    for name, schema in TYPED_SCHEMAS.items():
+        qualified = f"{database}.{name}" if database else name
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}, run_id BIGINT, batch_id BIGINT) "
+                  f"USING parquet PARTITIONED BY (run_id, batch_id) LOCATION '{location}/{name}'")
+        names.append(qualified)
+    return names
+
+
+def to_stored_layout(counts: DataFrame, table_name: str, run_id: int,
+                     batch_id: int | Column) -> DataFrame:
+    """Typed counts in the stored text layout (batch time as text, count as text).
+
+    The stored layout has one time per (run, batch): use it for counts timed
+    by their batch (the arrival clock), or pass a ``batch_id`` column that
+    gives every window its own batch.
+    """
+    from moodflow.functions.timebuckets import format_utc
+    term = TERM_COLUMN[table_name]
+    bid = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
+    cols = [F.lit(run_id).cast("long").alias("run_id"), bid.cast("long").alias("batch_id"),
+            format_utc(F.col("window_end")).alias("timestamp")]
+    cols += [F.col(term)] if term else []
+    cols += [F.col("sentiment"), F.col("count").cast("string").alias("count")]
+    return counts.select(*cols)
+
+
+def write_counts_jdbc(counts: DataFrame, table_name: str, url: str, run_id: int,
+                      batch_id: int | Column,
+                      properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
+    """Append one batch's counts to a JDBC table in the stored layout.
+
+    JDBC appends are at least once; rows carry ``run_id`` and ``batch_id`` so
+    readers drop replayed copies (the count-history merge does).
+    """
+    props = dict(properties or {})
+    (to_stored_layout(counts, table_name, run_id, batch_id).write.mode("append")
+        .option("batchsize", batch_size)
+        .option("createTableColumnTypes", JDBC_COLUMN_TYPES[table_name])
+        .jdbc(url, table_name, properties=props))
+
+
+def read_counts_jdbc(spark: SparkSession, table_name: str, url: str,
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a stored count table over JDBC (filters push down to the database)."""
+    return spark.read.jdbc(url, table_name, properties=dict(properties or {}))

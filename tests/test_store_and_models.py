@@ -92,3 +92,21 @@ def test_lexicon_expansion_grows_from_seeds(spark, small):
     assert seeds > 0 and new.count() > 0
     assert new.where("weight < -100 OR weight > 100 OR support < 5").count() == 0
     assert grown.groupBy("term").count().where("count > 1").count() == 0
+
+
+def test_count_table_ddl_and_stored_layout(spark, small):
+    import uuid
+
+    from moodflow.sources.counts import create_count_tables, merge_history, to_stored_layout
+    from moodflow.plans import archive_jobs
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    db = f"counts_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    names = create_count_tables(spark, location, db)
+    assert len(names) == 3 and spark.table(names[0]).count() == 0
+    # typed counts -> stored text layout -> merged history gives the counts back
+    counts = archive_jobs.label_window_counts(spark, small).where("window_end IS NOT NULL")
+    per_window = F.unix_seconds("window_end")
+    stored = to_stored_layout(counts, "sentiment", 1, per_window).withColumn(
+        "equip_id", F.monotonically_increasing_id())
+    assert_same_rows(merge_history(stored, "sentiment").drop("term").collect(), counts.collect())

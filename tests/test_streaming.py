@@ -182,3 +182,19 @@ def test_topic_batch_queries(spark, small, topic_posts):
             fields = text.split(";")[:7]
             assert got[key].user_id == (None if fields[0] == "None" else fields[0])
             assert got[key].text == (None if fields[1] == "None" else fields[1])
+
+
+def test_live_view_snapshot_follows_batches(spark, small, topic_posts):
+    from moodflow.operators.serving import latest_per_sentiment
+    lex = Lexicon.load(spark.read.parquet(f"{small}/lexicon.parquet"))
+    folder, files = split_topic(small, 3)
+    publish(files, folder)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    view = f"{target}/live"
+    job = consumer.count_job(target, lex, live_view=view)
+    consumer.run_to_end(message_table_stream(spark, folder, 1), job, f"{target}/_checkpoint")
+    assert spark.read.parquet(f"{view}/_versions").count() == 3
+    want = latest_per_sentiment(
+        spark.createDataFrame(label_counts(topic_posts), "window_end timestamp, sentiment string, count long"),
+        20).collect()
+    assert_same_rows(consumer.read_live_view(spark, view).collect(), want)
