@@ -7,6 +7,7 @@ tables. Rejected lines are quarantined beside them with their reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,39 +20,39 @@ TERM_COLUMN = {SENTIMENT: None, TAG_SENTIMENT: "tag", WORD_SENTIMENT: "word"}
 
 
 def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target: str) -> DataFrame:
-    """Write ``{target}/{sentiment,tag_sentiment,word_sentiment}`` and ``{target}/rejects``.
-
-    Lines are classified once; the classified frame is checkpointed to the
-    target folder so the three writes and the rejects share one parse, and a
-    lost executor recomputes from the written copy. Returns the three tables
-    read back in long form ``table_name, window_end, term, sentiment, count``.
+    """Write the three count tables under ``{target}/counts`` and rejects under ``{target}/rejects``.
+
+    Lines are classified once and kept (memory, spilling to disk) while the
+    rejects and the counts are written; a lost executor recomputes its part
+    from the source. The counts are one aggregate written by one job as
+    ``table_name=sentiment|tag_sentiment|word_sentiment`` partitions; each run
+    replaces the target's earlier output. Returns the counts read back in long
+    form ``table_name, window_end, term, sentiment, count``.
     """
-    classified = archive.classify(lines.select("line_id", "value"))
-    staged_path = f"{target}/_classified"
-    (classified.where(F.col("status").isin(archive.POST, archive.REJECTED))
-               .select("line_id", "status", "reason", "value", "text", "created_at")
-               .write.mode("overwrite").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    (staged.where(F.col("status") == archive.REJECTED).select("line_id", "reason", "value")
-           .write.mode("overwrite").parquet(f"{target}/rejects"))
-    posts = staged.where(F.col("status") == archive.POST).select("line_id", "text", "created_at")
-    enriched = with_window(enrich(posts, Lexicon.load(lexicon)), "created_at")
-    long = all_counts(enriched)
-    long.write.mode("overwrite").partitionBy("table_name").parquet(f"{target}/_long")
-    stored = spark.read.parquet(f"{target}/_long")
-    for name, term in TERM_COLUMN.items():
-        part = stored.where(F.col("table_name") == name)
-        cols = ["window_end"] + ([F.col("term").alias(term)] if term else []) + ["sentiment", "count"]
-        part.select(*cols).write.mode("overwrite").parquet(f"{target}/{name}")
+    classified = (archive.classify(lines.select("line_id", "value"))
+                  .where(F.col("status").isin(archive.POST, archive.REJECTED))
+                  .select("line_id", "status", "reason", "value", "text", "created_at")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        (classified.where(F.col("status") == archive.REJECTED).select("line_id", "reason", "value")
+                   .write.mode("overwrite").parquet(f"{target}/rejects"))
+        posts = classified.where(F.col("status") == archive.POST).select("line_id", "text", "created_at")
+        enriched = with_window(enrich(posts, Lexicon.load(lexicon)), "created_at")
+        (all_counts(enriched).write.mode("overwrite").partitionBy("table_name")
+                             .parquet(f"{target}/counts"))
+    finally:
+        classified.unpersist()
     return read_backfill(spark, target)
 
 
+def read_table_of(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One backfilled table with its own term column (``tag`` or ``word``)."""
+    rows = spark.read.parquet(f"{target}/counts/table_name={name}")
+    term = TERM_COLUMN[name]
+    return rows.withColumnRenamed("term", term) if term else rows.drop("term")
+
+
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
     """The three backfilled tables in long form."""
-    parts = []
-    for name, term in TERM_COLUMN.items():
-        t = spark.read.parquet(f"{target}/{name}")
-        term_col = F.col(term) if term else F.lit(None).cast("string")
-        parts.append(t.select(F.lit(name).alias("table_name"), "window_end",
-                              term_col.alias("term"), "sentiment", "count"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return spark.read.parquet(f"{target}/counts").select(
+        "table_name", "window_end", "term", "sentiment", "count")

@@ -56,7 +56,7 @@ def test_consumer_equals_batch_for_any_split(spark, small, topic_posts):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     job = consumer.count_job(target, lex)
     consumer.run_to_end(message_table_stream(spark, folder, 1), job, f"{target}/_checkpoint")
-    batches = spark.read.parquet(f"{target}/sentiment").select("batch_id").distinct().count()
+    batches = consumer.stored_output(spark, target, "sentiment").select("batch_id").distinct().count()
     assert batches == 5
     assert_same_rows(consumer.final_counts(spark, target, "sentiment").collect(), label_counts(topic_posts))
     tags = Counter((brute.bucket_end(p["msg_ts"], 2), t, p["sentiment"]) for p in topic_posts for t in p["tags"])
