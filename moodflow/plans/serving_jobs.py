@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import calendar
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions.timebuckets import format_utc, parse_utc
 from moodflow.operators import serving
 from moodflow.sources.counts import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, merge_history,
                                      merged_history, merged_table, valid_count)
 from moodflow.sources.tables import read_table
 
 
+# Stored batch times: fixed-width UTC text, so text order is time order.
+TIME_TEXT = "%Y-%m-%d %H:%M:%S"
+
+
 def _sentiment(spark: SparkSession, d: str) -> DataFrame:
     return merged_table(spark, d, SENTIMENT)
 
@@ -121,14 +127,16 @@ def trending_tags(spark: SparkSession, d: str) -> DataFrame:
     """
     stored = read_table(spark, d, TAG_SENTIMENT)
     latest = stored.where(valid_count()).agg(F.max("timestamp")).first()[0]
-    if latest is None:
+    try:
+        t = datetime.strptime(latest, TIME_TEXT)
+    except (TypeError, ValueError):
+        # no counted rows, or an unreadable latest time: use the general plan
         return serving.trending_tags(_tags(spark, d), 20)
-    t = spark.createDataFrame([(latest,)], "t string").select(
-        F.unix_micros(parse_utc(F.col("t"))).alias("us"),
-        format_utc(parse_utc(F.col("t")) - F.make_dt_interval(F.lit(0), F.lit(2))).alias("lo")).first()
-    recent = stored.where(F.col("timestamp") > F.lit(t.lo))
+    lower = (t - timedelta(hours=2)).strftime(TIME_TEXT)
+    micros = calendar.timegm(t.timetuple()) * 1_000_000
+    recent = stored.where(F.col("timestamp") > F.lit(lower))
     merged = merge_history(recent, TAG_SENTIMENT).withColumnRenamed("term", "tag")
-    return serving.trending_tags(merged, 20, latest_micros=t.us)
+    return serving.trending_tags(merged, 20, latest_micros=micros)
 
 
 def tag_net_sentiment(spark: SparkSession, d: str) -> DataFrame:
