@@ -207,3 +207,32 @@ def tag_bursts(tag_counts: DataFrame,
                      .where((F.col("m") >= min_mentions) & (F.col("m") >= factor * F.col("baseline")))
                      .select("tag", "hour_start", F.col("m").cast("long").alias("mentions"),
                              F.col("baseline").cast("double")))
+
+
+def tag_sentiment_shift(tag_counts: DataFrame, n: int = 20, min_mentions: int = 5) -> DataFrame:
+    """Tags whose net sentiment moved most between the two latest UTC days.
+
+    Days are the UTC dates of window starts (window_end - 2 s). D is the
+    latest day of the history and D-1 the calendar day before it. For tags
+    with at least ``min_mentions`` mentions on both days, net = (positive -
+    negative) / mentions per day and shift = net(D) - net(D-1). Returns the
+    ``n`` tags with the largest absolute shift, then tag ascending.
+    """
+    day = utc_day(window_start_of_end(F.col("window_end")))
+    daily = tag_counts.groupBy(day.alias("day"), "tag").agg(
+        F.sum("count").alias("mentions"),
+        F.sum(F.when(F.col("sentiment") == "positive", F.col("count"))
+               .when(F.col("sentiment") == "negative", -F.col("count")).otherwise(0)).alias("balance"))
+    latest = tag_counts.select(F.max(day)).scalar()
+    cur = daily.where(F.col("day") == latest).select(
+        "tag", F.col("mentions").alias("latest_mentions"),
+        (F.col("balance") / F.col("mentions")).alias("latest_net"))
+    prev = daily.where(F.col("day") == F.date_sub(latest, 1)).select(
+        "tag", F.col("mentions").alias("previous_mentions"),
+        (F.col("balance") / F.col("mentions")).alias("previous_net"))
+    both = (cur.join(prev, "tag")
+               .where((F.col("latest_mentions") >= min_mentions) & (F.col("previous_mentions") >= min_mentions))
+               .withColumn("shift", F.col("latest_net") - F.col("previous_net")))
+    return (both.orderBy(F.desc(F.abs("shift")), F.asc("tag")).limit(n)
+                .select("tag", "previous_net", "latest_net", "shift",
+                        F.col("previous_mentions").cast("long"), F.col("latest_mentions").cast("long")))

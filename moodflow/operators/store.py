@@ -4,7 +4,9 @@ Stored word-count rows arrive batch by batch (a batch is one run and batch
 id), in any order and possibly more than once. The store keeps:
 
 * ``contrib``  - append-only record of every counted row: the key
-  (run, batch, word, label), its ``equip_id``, window and count;
+  (run, batch, word, label), its ``equip_id``, window and count,
+  partitioned by run so an apply reads only the runs it touches (dynamic
+  partition pruning on the join with the incoming rows);
 * ``compacted/version=N`` - the compacted table after apply number N:
   one row per (window_end, word, sentiment) with the summed count and the
   number of contributing rows;
@@ -108,7 +110,7 @@ class WordCountStore:
                      .where(F.col("n") > 0))
         compacted.write.mode("overwrite").parquet(f"{self.root}/compacted/version={v + 1}")
         (changed.select(*KEY, "equip_id", "window_end", "count", F.lit(v + 1).alias("version"))
-                .write.mode("append").parquet(f"{self.root}/contrib"))
+                .write.mode("append").partitionBy("run_id").parquet(f"{self.root}/contrib"))
         (cand.groupBy("run_id", "batch_id").agg(F.max("equip_id").alias("max_equip_id"))
              .withColumn("version", F.lit(v + 1))
              .write.mode("append").parquet(f"{self.root}/batches"))

@@ -152,3 +152,8 @@ def tag_first_seen(spark: SparkSession, d: str) -> DataFrame:
 def tag_bursts(spark: SparkSession, d: str) -> DataFrame:
     """Hours where a tag's mentions jump above its recent level."""
     return serving.tag_bursts(_tags(spark, d))
+
+
+def tag_sentiment_shift(spark: SparkSession, d: str) -> DataFrame:
+    """Tags whose net sentiment moved most between the two latest stored days."""
+    return serving.tag_sentiment_shift(_tags(spark, d), 20)

@@ -186,6 +186,21 @@ FROM b, h0
 WHERE hour_start >= first_hour + INTERVAL 6 HOUR AND m >= 10 AND m >= 3 * baseline
 """
 
+TAG_SENTIMENT_SHIFT = f"""
+WITH t AS (SELECT * FROM {T} x),
+d AS (
+  SELECT CAST(window_end - INTERVAL 2 SECOND AS DATE) AS day, term AS tag, sum(count) AS mentions,
+         sum(CASE sentiment WHEN 'positive' THEN count WHEN 'negative' THEN -count ELSE 0 END) AS bal
+  FROM t GROUP BY 1, 2
+), last AS (SELECT max(day) AS dl FROM d)
+SELECT c.tag, p.bal / p.mentions AS previous_net, c.bal / c.mentions AS latest_net,
+       c.bal / c.mentions - p.bal / p.mentions AS shift,
+       CAST(p.mentions AS BIGINT) AS previous_mentions, CAST(c.mentions AS BIGINT) AS latest_mentions
+FROM d c JOIN d p ON c.tag = p.tag, last
+WHERE c.day = dl AND p.day = dl - 1 AND c.mentions >= 5 AND p.mentions >= 5
+ORDER BY abs(shift) DESC, c.tag LIMIT 20
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "count_history_merge": COUNT_HISTORY_MERGE,
@@ -209,4 +224,5 @@ ORACLE_SQL = {
     "tag_net_sentiment": TAG_NET_SENTIMENT,
     "tag_first_seen": TAG_FIRST_SEEN,
     "tag_bursts": TAG_BURSTS,
+    "tag_sentiment_shift": TAG_SENTIMENT_SHIFT,
 }
