@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow import LABELS
-from moodflow.functions.timebuckets import hour_start, utc_day, window_start_of_end
+from moodflow.functions.timebuckets import bucket_start, hour_start, utc_day, window_start_of_end
 
 
 def for_sentiment(counts: DataFrame, label: str) -> DataFrame:
@@ -121,10 +121,30 @@ def top_tags(tag_counts: DataFrame, label: str = "positive", k: int = 20) -> Dat
             .orderBy(F.desc("count"), F.asc("window_end"), F.asc("tag")).limit(k))
 
 
-def head(counts: DataFrame, term_col: str, n: int) -> DataFrame:
-    """The first ``n`` rows in time, term, label order: a bounded read."""
-    return (counts.select("window_end", term_col, "sentiment", "count")
-            .orderBy("window_end", term_col, "sentiment").limit(n))
+def head(counts: DataFrame, term_col: str, n: int, bucket_seconds: int = 3600) -> DataFrame:
+    """The first ``n`` rows in time, term, label order: a bounded read.
+
+    A plain ``orderBy().limit(n)`` for a large ``n`` ends in one task that
+    merges up to ``n`` rows from every partition. Instead, rows are counted
+    per time bucket (a small aggregate), the bucket where the running count
+    first reaches ``n`` is found on the driver (one row per bucket), and only
+    rows up to that bucket are sorted, so the final merge sees at most ``n``
+    plus one bucket's rows.
+    """
+    bucket = F.unix_micros(bucket_start(F.col("window_end"), bucket_seconds))
+    # rows without a time sort first (Spark's ascending order puts nulls first)
+    per_bucket = counts.groupBy(bucket.alias("b")).count().orderBy(F.asc_nulls_first("b")).collect()
+    seen, cutoff = 0, None
+    for row in per_bucket:
+        seen += row["count"]
+        if seen >= n and row["b"] is not None:
+            cutoff = row["b"]
+            break
+    rows = counts
+    if cutoff is not None:
+        rows = counts.where(F.col("window_end").isNull() | (bucket <= F.lit(cutoff)))
+    return (rows.select("window_end", term_col, "sentiment", "count")
+                .orderBy(F.asc_nulls_first("window_end"), term_col, "sentiment").limit(n))
 
 
 def hourly_rollup(counts: DataFrame) -> DataFrame:
