@@ -37,11 +37,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--master", default=None, help="Spark master URL (default: from spark-submit)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"moodflow-{args.job}")
     result = find_job(args.job)(spark, args.tables_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)

@@ -1,12 +1,16 @@
 """Batch backfill: rebuild the three count tables from the archive.
 
 Counts are keyed by the posts' own creation time (2-second windows), so a
-backfill is deterministic and can be re-run: each run overwrites its target
-tables. Rejected lines are quarantined beside them with their reason.
+backfill is deterministic and can be re-run: each run publishes a new version
+that readers take in place of the earlier one. Rejected lines are quarantined
+beside them with their reason.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,39 +24,50 @@ TERM_COLUMN = {SENTIMENT: None, TAG_SENTIMENT: "tag", WORD_SENTIMENT: "word"}
 
 
 def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target: str) -> DataFrame:
-    """Write the three count tables under ``{target}/counts`` and rejects under ``{target}/rejects``.
-
-    Lines are classified once and kept (memory, spilling to disk) while the
-    rejects and the counts are written; a lost executor recomputes its part
-    from the source. The counts are one aggregate written by one job as
-    ``table_name=sentiment|tag_sentiment|word_sentiment`` partitions; each run
-    replaces the target's earlier output. Returns the counts read back in long
-    form ``table_name, window_end, term, sentiment, count``.
+    """Write the three count tables and the quarantined lines as a new version under ``target``.
+
+    Each run writes ``{target}/version=<id>/counts`` (the three tables as
+    ``table_name=sentiment|tag_sentiment|word_sentiment`` partitions, written
+    by one job from one aggregate) and ``.../rejects``, then records the
+    version in ``{target}/_versions``; readers take the latest recorded
+    version, so a new backfill replaces the earlier output for every reader
+    without files being rewritten in place, and a failed run is never read.
+    Lines are classified once and kept (memory, spilling to disk) while both
+    outputs are written. Returns the counts read back in long form
+    ``table_name, window_end, term, sentiment, count``.
     """
+    version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    out = f"{target}/version={version}"
     classified = (archive.classify(lines.select("line_id", "value"))
                   .where(F.col("status").isin(archive.POST, archive.REJECTED))
                   .select("line_id", "status", "reason", "value", "text", "created_at")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         (classified.where(F.col("status") == archive.REJECTED).select("line_id", "reason", "value")
-                   .write.mode("overwrite").parquet(f"{target}/rejects"))
+                   .write.parquet(f"{out}/rejects"))
         posts = classified.where(F.col("status") == archive.POST).select("line_id", "text", "created_at")
         enriched = with_window(enrich(posts, Lexicon.load(lexicon)), "created_at")
-        (all_counts(enriched).write.mode("overwrite").partitionBy("table_name")
-                             .parquet(f"{target}/counts"))
+        all_counts(enriched).write.partitionBy("table_name").parquet(f"{out}/counts")
     finally:
         classified.unpersist()
+    spark.createDataFrame([(version, out)], "version string, path string").write.mode("append").parquet(
+        f"{target}/_versions")
     return read_backfill(spark, target)
 
 
+def latest_version(spark: SparkSession, target: str) -> str:
+    """Folder of the latest completed backfill under ``target``."""
+    return spark.read.parquet(f"{target}/_versions").orderBy(F.desc("version")).first().path
+
+
 def read_table_of(spark: SparkSession, target: str, name: str) -> DataFrame:
     """One backfilled table with its own term column (``tag`` or ``word``)."""
-    rows = spark.read.parquet(f"{target}/counts/table_name={name}")
+    rows = spark.read.parquet(f"{latest_version(spark, target)}/counts/table_name={name}")
     term = TERM_COLUMN[name]
     return rows.withColumnRenamed("term", term) if term else rows.drop("term")
 
 
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
-    """The three backfilled tables in long form."""
-    return spark.read.parquet(f"{target}/counts").select(
+    """The three backfilled tables of the latest version, in long form."""
+    return spark.read.parquet(f"{latest_version(spark, target)}/counts").select(
         "table_name", "window_end", "term", "sentiment", "count")

@@ -110,10 +110,10 @@ class TrainedClassifier:
         """Save the pipeline (or the lexicon choice) for a streaming scorer to load."""
         spark = SparkSession.getActiveSession()
         if self.model is not None:
-            self.model.write().overwrite().save(f"{path}/pipeline")
+            self.model.write().save(f"{path}/pipeline")
         spark.createDataFrame(
             [("naive_bayes" if self.model is not None else "lexicon", self.cv_model, self.cv_lexicon)],
-            "kind string, cv_model double, cv_lexicon double").write.mode("overwrite").parquet(
+            "kind string, cv_model double, cv_lexicon double").write.parquet(
             f"{path}/choice")
 
 

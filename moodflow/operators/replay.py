@@ -37,5 +37,5 @@ def publish_to_files(messages: DataFrame, path: str) -> int:
     The written files are counted afterwards, so the number reported is what
     was stored.
     """
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.parquet(path)
     return messages.sparkSession.read.parquet(path).count()

@@ -7,7 +7,8 @@ id), in any order and possibly more than once. The store keeps:
   (run, batch, word, label), its ``equip_id``, window and count,
   partitioned by run so an apply reads only the runs it touches (dynamic
   partition pruning on the join with the incoming rows);
-* ``compacted/version=N`` - the compacted table after apply number N:
+* ``compacted/N-<token>`` - the compacted table after apply number N
+  (``versions`` names the current one):
   one row per (window_end, word, sentiment) with the summed count and the
   number of contributing rows;
 * ``batches``  - the ledger of applied batches (greatest ``equip_id`` seen,
@@ -25,6 +26,8 @@ only, so a failed apply leaves the previous version readable.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,29 +51,38 @@ class WordCountStore:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 
+    def _latest(self) -> tuple[int, str | None]:
+        if not self._exists("versions"):
+            return 0, None
+        row = (self.spark.read.parquet(f"{self.root}/versions")
+               .orderBy(F.desc("version")).select("version", "path").first())
+        return (int(row.version), row.path) if row else (0, None)
+
     def version(self) -> int:
         """Number of the latest applied version (0 when empty)."""
-        if not self._exists("batches"):
-            return 0
-        v = self.spark.read.parquet(f"{self.root}/batches").agg(F.max("version")).first()[0]
-        return int(v or 0)
+        return self._latest()[0]
 
     def compacted(self) -> DataFrame:
         """The current compacted table: ``window_end, word, sentiment, count``."""
-        v = self.version()
+        v, path = self._latest()
         if v == 0:
             return self.spark.createDataFrame([], "window_end timestamp, word string, "
                                                   "sentiment string, count long")
-        return (self.spark.read.parquet(f"{self.root}/compacted/version={v}")
-                .select(*OUT_KEY, "count"))
+        return self.spark.read.parquet(path).select(*OUT_KEY, "count")
 
     def applied_batches(self) -> DataFrame:
         """The ledger: one row per applied (run, batch) write with its version."""
         return self.spark.read.parquet(f"{self.root}/batches")
 
     def apply(self, stored_rows: DataFrame) -> int:
-        """Upsert stored ``word_sentiment`` rows; returns the new version number."""
-        v = self.version()
+        """Upsert stored ``word_sentiment`` rows; returns the new version number.
+
+        Every apply writes new, uniquely named folders and records the
+        version last, so an interrupted apply leaves the previous version
+        current and its partial files unread.
+        """
+        v, previous_path = self._latest()
+        token = uuid.uuid4().hex[:12]
         cand = (stored_rows.where(valid_count())
                 .select("run_id", "batch_id", "word", "sentiment", "equip_id",
                         parse_utc(F.col("timestamp")).alias("window_end"),
@@ -93,8 +105,8 @@ class WordCountStore:
             changed = cand.select("*", *[F.lit(None).cast(t).alias(f"old_{c}") for c, t in
                                          (("equip_id", "long"), ("window_end", "timestamp"),
                                           ("count", "long"))])
-        staged_path = f"{self.root}/_staged/version={v + 1}"
-        changed.write.mode("overwrite").parquet(staged_path)
+        staged_path = f"{self.root}/_staged/{v + 1}-{token}"
+        changed.write.parquet(staged_path)
         changed = self.spark.read.parquet(staged_path)
 
         plus = changed.select(*OUT_KEY, "count", F.lit(1).alias("n"))
@@ -102,16 +114,19 @@ class WordCountStore:
                  .select(F.col("old_window_end").alias("window_end"), "word", "sentiment",
                          (-F.col("old_count")).alias("count"), F.lit(-1).alias("n")))
         delta = plus.unionByName(minus)
-        previous = (self.spark.read.parquet(f"{self.root}/compacted/version={v}")
-                    .select(*OUT_KEY, "count", "n") if v > 0 else None)
+        previous = (self.spark.read.parquet(previous_path).select(*OUT_KEY, "count", "n")
+                    if previous_path else None)
         merged = delta if previous is None else previous.unionByName(delta)
         compacted = (merged.groupBy(*OUT_KEY).agg(F.sum("count").alias("count"),
                                                  F.sum("n").alias("n"))
                      .where(F.col("n") > 0))
-        compacted.write.mode("overwrite").parquet(f"{self.root}/compacted/version={v + 1}")
+        compacted_path = f"{self.root}/compacted/{v + 1}-{token}"
+        compacted.write.parquet(compacted_path)
         (changed.select(*KEY, "equip_id", "window_end", "count", F.lit(v + 1).alias("version"))
                 .write.mode("append").partitionBy("run_id").parquet(f"{self.root}/contrib"))
         (cand.groupBy("run_id", "batch_id").agg(F.max("equip_id").alias("max_equip_id"))
              .withColumn("version", F.lit(v + 1))
              .write.mode("append").parquet(f"{self.root}/batches"))
+        self.spark.createDataFrame([(v + 1, compacted_path)], "version long, path string").write.mode(
+            "append").parquet(f"{self.root}/versions")
         return v + 1

@@ -46,7 +46,7 @@ def learned_sentiment_classifier(spark: SparkSession, d: str, model_dir: str | N
     spark.createDataFrame(
         [(clf.held_out_posts, clf.held_out_model, clf.held_out_lexicon)],
         "held_out_posts long, model_agreement double, lexicon_agreement double",
-    ).write.mode("overwrite").parquet(f"{path}/report")
+    ).write.parquet(f"{path}/report")
     return clf.predict(_posts(spark, d).select("line_id", "text")).select("line_id", "sentiment")
 
 

@@ -162,6 +162,6 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
                   n(POST).alias("posts")))
 
 
-def write_rejects(rejects: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_rejects(rejects: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store quarantined lines or messages (with value and reason) as Parquet."""
     rejects.write.mode(mode).parquet(path)

@@ -102,28 +102,6 @@ def merged_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def write_typed_counts(counts: DataFrame, path: str, run_id: int | None = None,
-                       batch_id: int | None = None) -> None:
-    """Append counts to a typed table, replacing the same (run, batch) if present.
-
-    With ``run_id`` and ``batch_id`` the rows land in that batch's partition
-    and dynamic partition overwrite makes a replayed batch idempotent.
-    """
-    out = counts
-    if run_id is not None:
-        out = out.withColumns({"run_id": F.lit(run_id).cast("long"),
-                               "batch_id": F.lit(batch_id).cast("long")})
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id", "batch_id").parquet(path))
-    else:
-        out.write.mode("overwrite").parquet(path)
-
-
-def read_typed_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a typed count table written by ``write_typed_counts``."""
-    return spark.read.parquet(path)
-
-
 # Column types for JDBC targets: text columns as VARCHAR of the stored widths
 # (some databases map Spark strings to CLOB, which refuses equality pushdown).
 JDBC_COLUMN_TYPES = {
