@@ -39,6 +39,17 @@ FAST_NOISE_PATTERN = (
 
 WORD_PATTERN = r"[A-Za-z0-9]+"
 
+# Cleaning and splitting in one scan: mentions and links are matched and
+# dropped, other characters that are not ASCII letters or digits are skipped,
+# and group 1 captures each ASCII letter/digit run. Runs never contain the
+# start of a mention or link (see FAST_NOISE_PATTERN), so the captured runs
+# are exactly the words left by the cleaning pass.
+WORD_TOKEN_PATTERN = (
+    r"@[A-Za-z0-9]+"
+    r"|(?<![A-Za-z0-9])[A-Za-z0-9][\p{L}\p{N}_]*+://[" + "^" + _WHITE + r"]++"
+    r"|([A-Za-z0-9]+)"
+)
+
 
 def hashtags(text: Column) -> Column:
     """Every hashtag in ``text``, in order, case and repeats kept."""
@@ -47,8 +58,8 @@ def hashtags(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of ``text`` after cleaning: ASCII letter and digit runs."""
-    cleaned = F.regexp_replace(text, FAST_NOISE_PATTERN, " ")
-    return F.regexp_extract_all(cleaned, F.lit(WORD_PATTERN), 0)
+    runs = F.regexp_extract_all(text, F.lit(WORD_TOKEN_PATTERN), 1)
+    return F.filter(runs, lambda w: F.length(w) > 0)
 
 
 def clean_text(word_array: Column) -> Column:
