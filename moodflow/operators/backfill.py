@@ -38,9 +38,12 @@ def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target:
     """
     version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     out = f"{target}/version={version}"
+    # kept rows carry the raw line only when it is rejected (rejects are rare)
     classified = (archive.classify(lines.select("line_id", "value"))
                   .where(F.col("status").isin(archive.POST, archive.REJECTED))
-                  .select("line_id", "status", "reason", "value", "text", "created_at")
+                  .select("line_id", "status", "reason",
+                          F.when(F.col("status") == archive.REJECTED, F.col("value")).alias("value"),
+                          "text", "created_at")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         (classified.where(F.col("status") == archive.REJECTED).select("line_id", "reason", "value")
