@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.scoring import Lexicon, score
-from moodflow.functions.text import clean_text, hashtags, words
+from moodflow.functions.text import hashtags, words
 from moodflow.functions.timebuckets import window_end
 from moodflow.operators.fence import fence
 

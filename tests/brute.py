@@ -140,7 +140,7 @@ def valid_topic_posts(tables_dir: str, topic: str = "posts") -> list[dict]:
         p = post_of(text)
         p.update(kafka_partition=part, msg_offset=off, msg_ts=as_naive(r["msg_ts"]))
         p["tags"], p["words"] = ref.tags(p["text"]), ref.words(p["text"])
-        hits, total = ref.score(p["words"], pol, ints, negs)
+        _, total = ref.score(p["words"], pol, ints, negs)
         p.update(sentiment=ref.label(total))
         out.append(p)
     return out
