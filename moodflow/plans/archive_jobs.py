@@ -130,33 +130,40 @@ def duplicate_posts(spark: SparkSession, d: str) -> DataFrame:
     return duplicate_post_ids(_posts(spark, d, keep=("bucket",)))
 
 
-def _distinct_enriched(spark: SparkSession, d: str) -> DataFrame:
-    return _enriched(spark, d, distinct_posts(_posts(spark, d)))
+def _distinct_enriched(spark: SparkSession, d: str, *cols: str) -> DataFrame:
+    """Distinct posts with the enrichment columns ``cols``.
+
+    Posts are enriched first (row-local) and de-duplicated on the narrow
+    projection, so the shuffle carries the few needed fields, not the text.
+    """
+    e = _enriched(spark, d).select("line_id", "post_id", *cols)
+    return distinct_posts(e)
 
 
 def polarity_histogram(spark: SparkSession, d: str) -> DataFrame:
     """Distinct posts per tenth of polarity."""
-    return analytics.polarity_histogram(_distinct_enriched(spark, d))
+    return analytics.polarity_histogram(_distinct_enriched(spark, d, "hits", "score_sum"))
 
 
 def user_sentiment_profile(spark: SparkSession, d: str) -> DataFrame:
     """Per account: distinct posts per label and mean polarity."""
-    return analytics.user_profile(_distinct_enriched(spark, d))
+    return analytics.user_profile(_distinct_enriched(spark, d, "user_id", "polarity", "sentiment"))
 
 
 def top_posters(spark: SparkSession, d: str) -> DataFrame:
     """The 20 accounts with the most distinct posts, with their share."""
-    return analytics.top_posters(distinct_posts(_posts(spark, d)))
+    return analytics.top_posters(distinct_posts(_posts(spark, d).select("line_id", "post_id", "user_id")))
 
 
 def engagement_by_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Average favourites and retweets of distinct posts per label."""
-    return analytics.engagement(_distinct_enriched(spark, d))
+    return analytics.engagement(
+        _distinct_enriched(spark, d, "sentiment", "favorite_count", "retweet_count"))
 
 
 def location_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Distinct posts per normalised account location and label."""
-    return analytics.location_sentiment(_distinct_enriched(spark, d))
+    return analytics.location_sentiment(_distinct_enriched(spark, d, "location", "sentiment"))
 
 
 def top_words_by_label(spark: SparkSession, d: str) -> DataFrame:
@@ -166,7 +173,8 @@ def top_words_by_label(spark: SparkSession, d: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, d: str) -> DataFrame:
     """Distinct posts carrying each unordered pair of different tags."""
-    p = distinct_posts(_posts(spark, d)).select("line_id", hashtags(F.col("text")).alias("tags"))
+    tagged = _posts(spark, d).select("line_id", "post_id", hashtags(F.col("text")).alias("tags"))
+    p = distinct_posts(tagged)
     return analytics.tag_pairs(p)
 
 
@@ -195,7 +203,8 @@ def tracked_keyword_feed(spark: SparkSession, d: str) -> DataFrame:
 def campaign_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Hourly label counts of distinct posts matching each campaign."""
     terms = normalise_terms(read_table(spark, d, "track_terms"))
-    e = _distinct_enriched(spark, d).where(F.col("created_at").isNotNull())
+    e = _distinct_enriched(spark, d, "created_at", "words", "sentiment").where(
+        F.col("created_at").isNotNull())
     m = match_campaigns(e.select("line_id", "words", "created_at", "sentiment"), terms, "line_id",
                         carry=("created_at", "sentiment"))
     return (m.groupBy("campaign", hour_start(F.col("created_at")).alias("hour_start"), "sentiment")

@@ -58,12 +58,14 @@ def lexicon_expansion(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _distinct_scored(spark: SparkSession, d: str) -> DataFrame:
-    return enrich(distinct_posts(_posts(spark, d)), Lexicon.load(_lexicon_df(spark, d)))
+    e = enrich(_posts(spark, d), Lexicon.load(_lexicon_df(spark, d)))
+    return distinct_posts(e.select("line_id", "post_id", "created_at", "polarity"))
 
 
 def approx_distinct_posters_hourly(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct posting accounts per hour."""
-    return approx.distinct_posters_hourly(distinct_posts(_posts(spark, d)))
+    return approx.distinct_posters_hourly(
+        distinct_posts(_posts(spark, d).select("line_id", "post_id", "created_at", "user_id")))
 
 
 def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
