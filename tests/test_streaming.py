@@ -49,7 +49,10 @@ def label_counts(posts):
     return [k + (v,) for k, v in c.items()]
 
 
-def test_consumer_equals_batch_for_any_split(spark, small, topic_posts):
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_consumer_equals_batch_for_any_split(spark, request, scale):
+    small = request.getfixturevalue(scale)
+    topic_posts = brute.valid_topic_posts(small)
     lex = Lexicon.load(spark.read.parquet(f"{small}/lexicon.parquet"))
     folder, files = split_topic(small, 5)
     publish(files, folder)
