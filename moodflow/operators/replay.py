@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.sources.topic import write_topic
+from moodflow.sources.topic import to_payload, write_topic
 
 
 def replay_messages(lines: DataFrame) -> DataFrame:
     """``line_id, key, value`` for every non-empty line (``key`` null)."""
     return (lines.where(F.col("value") != "")
                  .select("line_id", F.lit(None).cast("binary").alias("key"),
-                         F.encode(F.col("value"), "UTF-8").alias("value")))
+                         to_payload(F.col("value")).alias("value")))
 
 
 def publish(messages: DataFrame, servers: str, topic: str = "posts",

@@ -107,6 +107,18 @@ def decode_payload(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def to_text(value: Column, trim: bool = False) -> Column:
+    """Payload bytes to text (null unless valid UTF-8), optionally trimmed of white space."""
+    from moodflow.functions.text import trim_space
+    text = decode_payload(value)
+    return trim_space(text) if trim else text
+
+
+def to_payload(text: Column) -> Column:
+    """Text to UTF-8 payload bytes, unchanged."""
+    return F.encode(text, "UTF-8")
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Classify messages as lines: dropped, rejected (with reason), skipped or post.
 
