@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.session import ensure_checkpoint_dir
+
 CHECKPOINT_EVERY = 3
 MAX_ROUNDS = 200
 
@@ -23,6 +25,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     ``edges`` has ``src`` and ``dst`` (any comparable type; self-loops are
     ignored). ``cluster`` is the smallest node of the component.
     """
+    ensure_checkpoint_dir(spark)
     e = (edges.where(F.col("src") != F.col("dst"))
               .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
               .distinct())

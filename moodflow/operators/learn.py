@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from moodflow import LABELS
 from moodflow.functions.scoring import Lexicon, resolve_lexicon, score
 from moodflow.functions.text import words
+from moodflow.session import ensure_checkpoint_dir
 
 HELD_OUT_MODULUS = 5
 # Fewer labelled training posts than this are too few to fit word weights;
@@ -181,6 +182,7 @@ def expand_lexicon(spark: SparkSession, word_lists: DataFrame, lexicon: DataFram
     -100..100) when its magnitude reaches ``min_strength``. Returns
     ``term, kind, weight, round, support``; seeds have round 0.
     """
+    ensure_checkpoint_dir(spark)
     resolved = resolve_lexicon(lexicon)
     seeds = resolved.where(F.col("kind") == "polarity").select(
         "term", "weight", F.lit(0).alias("round"), F.lit(None).cast("long").alias("support"))

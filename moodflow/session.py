@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every moodflow job relies on. UTC keeps displayed times equal to the
 # stored UTC text; duplicate JSON keys resolve to the last value, as post
 # records are read by the archive parser.
@@ -44,21 +47,31 @@ def apply_required_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job output.
+    """The shared folder for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs that write intermediate tables or stream checkpoints need it.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, the session's warehouse location, which a cluster
+    keeps on shared storage, holds a ``_moodflow`` folder instead, and the
+    context's checkpoint folder is pointed there so ``checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jvm_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jvm_dir.get() if jvm_dir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_moodflow"
+        log.warning("spark.checkpoint.dir is not set; using %s", root)
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a folder to write to."""
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/checkpoints")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/moodflow/{name}-{uuid.uuid4().hex[:12]}"

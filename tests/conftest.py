@@ -43,14 +43,14 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = build_session("local[*]", "moodflow-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.driver.memory": "8g",
     })
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        # only where the environment names no shared checkpoint folder
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/checkpoints")
     yield s
 
 
