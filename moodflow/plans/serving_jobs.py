@@ -126,7 +126,8 @@ def trending_tags(spark: SparkSession, d: str) -> DataFrame:
     time text.
     """
     stored = read_table(spark, d, TAG_SENTIMENT)
-    latest = stored.where(valid_count()).agg(F.max("timestamp")).first()[0]
+    canonical = F.col("timestamp").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    latest = stored.where(valid_count() & canonical).agg(F.max("timestamp")).first()[0]
     try:
         t = datetime.strptime(latest, TIME_TEXT)
     except (TypeError, ValueError):
