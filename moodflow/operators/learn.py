@@ -48,8 +48,7 @@ def post_labels(rated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("votes"), F.min("text").alias("text"))
     best = votes.groupBy("post_id").agg(
         F.max_by(F.struct("rating", "text"), "votes").alias("b"),
-        F.max("votes").alias("top"),
-        F.count(F.lit(1)).alias("_labels"))
+        F.max("votes").alias("top"))
     ties = (votes.join(best.select("post_id", "top"), "post_id")
                  .where(F.col("votes") == F.col("top"))
                  .groupBy("post_id").agg(F.count(F.lit(1)).alias("_leaders")))
