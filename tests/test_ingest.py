@@ -123,3 +123,32 @@ def test_api_export_shifts_time(spark, small):
     rows = archive_jobs.api_record_export(spark, small).limit(50).collect()
     assert rows and all(r.record.endswith(";") for r in rows)
     assert datetime(2020, 1, 1, tzinfo=timezone.utc)
+
+
+def test_reading_raw_objects(spark):
+    import os
+    import tempfile
+
+    from moodflow.operators.replay import replay_messages
+    # made-up archive objects in two buckets, nested by hour
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for bucket, body in (("feed-a", '{"text":"a"}\n\n  \n{"text":"b\\r"}\r\n'),
+                         ("feed-b", '{"text":"a"}\n')):
+        folder = f"{root}/{bucket}/2026/03/01/00"
+        os.makedirs(folder)
+        with open(f"{folder}/part-0.jsonl", "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    a = archive.read_lines(spark, f"{root}/feed-a")
+    b = archive.read_lines(spark, f"{root}/feed-b")
+    both = archive.merge_sources(a, b)
+    values = sorted(r.value for r in both.collect())
+    assert values == sorted(['{"text":"a"}', "", "  ", '{"text":"b\\r"}\r', '{"text":"a"}'])
+    lines = both.withColumn("line_id", F.monotonically_increasing_id())
+    published = replay_messages(lines)
+    assert published.count() == 4      # only the empty line is dropped
+    assert {bytes(r.value).decode("utf-8") for r in published.collect()} == {
+        '{"text":"a"}', "  ", '{"text":"b\\r"}\r'}
+
+    stream = archive.read_lines(spark, f"{root}/feed-a/2026/03/01/00", streaming=True,
+                                max_files_per_trigger=1)
+    assert stream.isStreaming
