@@ -31,8 +31,15 @@ def _lexicon(spark: SparkSession, d: str) -> Lexicon:
     return Lexicon.load(read_table(spark, d, "lexicon"))
 
 
-def _enriched(spark: SparkSession, d: str, posts: DataFrame | None = None) -> DataFrame:
-    return enrich(posts if posts is not None else _posts(spark, d), _lexicon(spark, d))
+def _enriched(spark: SparkSession, d: str, posts: DataFrame | None = None,
+              fields: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched post lines carrying only ``line_id``, ``text`` and ``fields``.
+
+    Narrowing before enrichment lets the parser skip fields a job never uses.
+    """
+    if posts is None:
+        posts = _posts(spark, d).select("line_id", "text", *fields)
+    return enrich(posts, _lexicon(spark, d))
 
 
 def parsed_posts(spark: SparkSession, d: str) -> DataFrame:
@@ -94,7 +101,7 @@ def event_time_windows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, d: str) -> DataFrame:
-    return with_window(_enriched(spark, d), "created_at")
+    return with_window(_enriched(spark, d, fields=("created_at",)), "created_at")
 
 
 def label_window_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -136,7 +143,8 @@ def _distinct_enriched(spark: SparkSession, d: str, *cols: str) -> DataFrame:
     Posts are enriched first (row-local) and de-duplicated on the narrow
     projection, so the shuffle carries the few needed fields, not the text.
     """
-    e = _enriched(spark, d).select("line_id", "post_id", *cols)
+    wanted = [c for c in ("post_id", *cols) if c in archive.POST_FIELDS and c != "text"]
+    e = _enriched(spark, d, fields=tuple(dict.fromkeys(wanted))).select("line_id", "post_id", *cols)
     return distinct_posts(e)
 
 

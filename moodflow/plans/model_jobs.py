@@ -58,7 +58,8 @@ def lexicon_expansion(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _distinct_scored(spark: SparkSession, d: str) -> DataFrame:
-    e = enrich(_posts(spark, d), Lexicon.load(_lexicon_df(spark, d)))
+    e = enrich(_posts(spark, d).select("line_id", "post_id", "text", "created_at"),
+               Lexicon.load(_lexicon_df(spark, d)))
     return distinct_posts(e.select("line_id", "post_id", "created_at", "polarity"))
 
 
@@ -70,7 +71,7 @@ def approx_distinct_posters_hourly(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
     """Words holding at least 1% of their label's word occurrences."""
-    e = enrich(_posts(spark, d), Lexicon.load(_lexicon_df(spark, d)))
+    e = enrich(_posts(spark, d).select("line_id", "text"), Lexicon.load(_lexicon_df(spark, d)))
     return approx.heavy_words(word_occurrences(e))
 
 

@@ -71,7 +71,8 @@ def _string(v: Column, path: str) -> Column:
                   F.try_variant_get(v, path, "string"))
 
 
-def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False) -> DataFrame:
+def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False,
+             keep_value: bool = True) -> DataFrame:
     """Add ``status``, ``reason`` and the post fields to rows holding a line.
 
     ``value_col`` holds the line as a string; a null value counts as dropped.
@@ -79,7 +80,9 @@ def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False) ->
     ``post_id`` (top-level ``id`` when a JSON integer), ``text``, ``created_at``
     (``yyyy-MM-dd HH:mm:ss`` UTC, else null), ``user_id`` (``user.id_str``),
     ``location`` (``user.location``), ``followers_count``, ``favorite_count``
-    and ``retweet_count`` (when JSON integers).
+    and ``retweet_count`` (when JSON integers). With ``keep_doc`` the parsed
+    document stays available as the variant column ``doc``; without
+    ``keep_value`` the raw line is dropped once classified.
     """
     apply_required_conf(df.sparkSession)
     value = F.col(value_col)
@@ -103,7 +106,14 @@ def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False) ->
                .when(~is_object, F.lit(NOT_OBJECT))
                .when(text_type.isNull() | (text_type == "STRING"), F.lit(None))
                .otherwise(F.lit(TEXT_NOT_STRING)))
-    staged = staged.withColumns({"status": status, "reason": reason})
+    staged = staged.withColumns({"status": status, "reason": reason}).drop("_tt")
+    if not keep_value:
+        staged = staged.drop(value_col)
+    # Fence the parse and the status so later filters on status are not
+    # rewritten into the parser; the post fields are read above the fence,
+    # where columns a job does not use are pruned away.
+    staged = fence(staged)
+    v = F.col("_v")
     is_post = F.col("status") == POST
     fields = {
         "post_id": _integer(v, "$.id"),
@@ -115,15 +125,13 @@ def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False) ->
         "favorite_count": _integer(v, "$.favorite_count"),
         "retweet_count": _integer(v, "$.retweet_count"),
     }
-    out = staged.withColumns({k: F.when(is_post, c) for k, c in fields.items()}).drop("_tt")
-    out = out.withColumnRenamed("_v", "doc") if keep_doc else out.drop("_v")
-    # Fence so later filters on status are not rewritten into the parse.
-    return fence(out)
+    out = staged.withColumns({k: F.when(is_post, c) for k, c in fields.items()})
+    return out.withColumnRenamed("_v", "doc") if keep_doc else out.drop("_v")
 
 
 def post_documents(lines: DataFrame) -> DataFrame:
     """Post lines with their parsed JSON document: ``line_id, doc VARIANT``."""
-    return (classify(lines.select("line_id", "value"), keep_doc=True)
+    return (classify(lines.select("line_id", "value"), keep_doc=True, keep_value=False)
             .where(F.col("status") == POST).select("line_id", "doc"))
 
 
@@ -133,7 +141,7 @@ def parse_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     One row per post line; copies of a record on several lines all appear.
     ``keep`` names extra line columns (such as ``bucket``) to carry along.
     """
-    return (classify(lines.select("line_id", *keep, "value"))
+    return (classify(lines.select("line_id", *keep, "value"), keep_value=False)
             .where(F.col("status") == POST)
             .select("line_id", *keep, *POST_FIELDS))
 
@@ -141,7 +149,7 @@ def parse_posts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def rejected_lines(lines: DataFrame, with_value: bool = False) -> DataFrame:
     """Lines that cannot be read as posts, with the reason."""
     cols = ["line_id", "reason"] + (["value"] if with_value else [])
-    return (classify(lines.select("line_id", "value"))
+    return (classify(lines.select("line_id", "value"), keep_value=with_value)
             .where(F.col("status") == REJECTED)
             .select(*cols))
 
@@ -152,7 +160,7 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
     Counting is one aggregate with map-side partial counts, so an object that
     holds a large share of all lines does not concentrate raw rows in a task.
     """
-    c = classify(lines.select("bucket", "object_key", "value"))
+    c = classify(lines.select("bucket", "object_key", "value"), keep_value=False)
 
     def n(status: str) -> Column:
         return F.count(F.when(F.col("status") == status, 1)).alias(status)
