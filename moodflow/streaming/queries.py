@@ -35,7 +35,8 @@ def sliding_job(target: str, lex: Lexicon, width: str = "60 seconds",
         return (enriched.groupBy(w.alias("w"), "sentiment").agg(F.count(F.lit(1)).alias("count"))
                         .select(F.col("w.start").alias("window_start"),
                                 F.col("w.end").alias("window_end"), "sentiment", "count"))
-    return StreamJob(target, {"sliding": build}, enriched_batch(lex), quarantine=False)
+    return StreamJob(target, {"sliding": build}, enriched_batch(lex), quarantine=False,
+                     fields=("text",))
 
 
 def sliding_result(spark: SparkSession, target: str) -> DataFrame:
@@ -49,7 +50,7 @@ def minute_tags_job(target: str) -> StreamJob:
         return (posts.select(minute_start(F.col("msg_ts")).alias("minute_start"),
                              F.explode(hashtags(F.col("text"))).alias("tag"))
                      .groupBy("minute_start", "tag").agg(F.count(F.lit(1)).alias("occurrences")))
-    return StreamJob(target, {"minute_tags": build}, quarantine=False)
+    return StreamJob(target, {"minute_tags": build}, quarantine=False, fields=("text",))
 
 
 def minute_tags_result(spark: SparkSession, target: str, n: int = 5) -> DataFrame:
@@ -64,7 +65,8 @@ def sessions_job(target: str, gap_minutes: int = 30) -> StreamJob:
     """Partial activity sessions per (account, day) for each batch."""
     def build(posts: DataFrame, batch_id: int) -> DataFrame:
         return block_sessions(posts, gap_minutes=gap_minutes).drop("session_window")
-    return StreamJob(target, {"partial_sessions": build}, quarantine=False)
+    return StreamJob(target, {"partial_sessions": build}, quarantine=False,
+                     fields=("user_id", "created_at"))
 
 
 def sessions_result(spark: SparkSession, target: str, gap_minutes: int = 30) -> DataFrame:
