@@ -77,9 +77,11 @@ def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return posts.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("posts"))
 
 
-def _run_counts(spark: SparkSession, d: str, clock: str = "event", preview_rows: int = 0) -> str:
+def _run_counts(spark: SparkSession, d: str, clock: str = "event", preview_rows: int = 0,
+                stats: bool = False) -> str:
     target = fresh_dir(spark, "consumer")
-    job = consumer.count_job(target, _lexicon(spark, d), clock=clock, preview_rows=preview_rows)
+    job = consumer.count_job(target, _lexicon(spark, d), clock=clock, preview_rows=preview_rows,
+                             stats=stats)
     consumer.run_to_end(_stream(spark, d), job, f"{target}/_checkpoint")
     return target
 
@@ -117,6 +119,18 @@ def console_preview(spark: SparkSession, d: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def stream_count_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """Per consumer micro-batch: posts, rejects and how far the batch lags the newest message.
+
+    Runs the consumer over the topic with batch statistics on and returns
+    ``run_id, batch_id, batch_time, posts, rejected, newest_msg_ts, lag_seconds``
+    (lag = batch processing time minus the newest message time in the batch).
+    """
+    target = _run_counts(spark, d, stats=True)
+    return consumer.stored_output(spark, target, consumer.BATCH_STATS).select(
+        "run_id", "batch_id", "batch_time", "posts", "rejected", "newest_msg_ts", "lag_seconds")
+
+
 def sliding_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Label counts over one-minute windows sliding every ten seconds."""
     target = fresh_dir(spark, "sliding")

@@ -201,3 +201,17 @@ def test_live_view_snapshot_follows_batches(spark, small, topic_posts):
         spark.createDataFrame(label_counts(topic_posts), "window_end timestamp, sentiment string, count long"),
         20).collect()
     assert_same_rows(consumer.read_live_view(spark, view).collect(), want)
+
+
+def test_batch_freshness_stats(spark, small, topic_posts):
+    lex = Lexicon.load(spark.read.parquet(f"{small}/lexicon.parquet"))
+    folder, files = split_topic(small, 2)
+    publish(files, folder)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = consumer.count_job(target, lex, stats=True)
+    consumer.run_to_end(message_table_stream(spark, folder, 1), job, f"{target}/_checkpoint")
+    stats = consumer.stored_output(spark, target, consumer.BATCH_STATS).collect()
+    assert len(stats) == 2
+    assert sum(r.posts for r in stats) == len(topic_posts)
+    assert max(r.newest_msg_ts for r in stats) == max(p["msg_ts"] for p in topic_posts)
+    assert all(r.lag_seconds > 0 for r in stats)
