@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.text import trim_space
 
-# Largest term list matched inline (as a map literal inside the projection);
-# larger lists are matched with a join on the exploded words.
-MAX_INLINE_TERMS = 5000
+# Largest term list matched inline (as a map literal inside the projection,
+# searched linearly per distinct word of a post); larger lists are matched
+# with a join on the exploded words instead.
+MAX_INLINE_TERMS = 1000
 
 
 def normalise_terms(track_terms: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _match_inline(posts: DataFrame, term_rows, key: str, carry: tuple[str, ...])
         F.array(*[F.array(*[F.lit(c) for c in sorted(by_term[k])]) for k in keys]))
     lw = F.array_distinct(F.transform("words", lambda w: F.lower(w)))
     hits = F.flatten(F.transform(
-        F.filter(lw, lambda w: F.array_contains(F.map_keys(lookup), w)),
+        F.filter(lw, lambda w: F.try_element_at(lookup, w).isNotNull()),
         lambda w: F.transform(F.element_at(lookup, w),
                               lambda c: F.struct(c.alias("campaign"), w.alias("term")))))
     staged = posts.select(key, *carry, hits.alias("_hits")).where(F.size("_hits") > 0)
