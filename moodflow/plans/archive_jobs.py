@@ -14,9 +14,11 @@ from moodflow.operators.enrich import (distinct_posts, duplicate_post_ids, enric
                                        label_counts, tag_counts, tag_occurrences, with_window,
                                        word_counts, word_occurrences)
 from moodflow.operators.keywords import match_campaigns, normalise_terms
+from moodflow.operators.replay import publish_to_files
 from moodflow.session import fresh_dir
 from moodflow.sources import archive
 from moodflow.sources.tables import read_balanced, read_table
+from moodflow.sources.topic import to_payload
 
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
@@ -47,9 +49,16 @@ def parsed_posts(spark: SparkSession, d: str) -> DataFrame:
     return _posts(spark, d)
 
 
-def rejected_lines(spark: SparkSession, d: str) -> DataFrame:
-    """Archived lines that cannot be read as posts, with the reason."""
-    return archive.rejected_lines(_lines(spark, d))
+def rejected_lines(spark: SparkSession, d: str, rejects_dir: str | None = None) -> DataFrame:
+    """Quarantine archived lines that cannot be read as posts, with the reason.
+
+    The rejects (line, raw value, reason) are written as a table under
+    ``rejects_dir`` (a fresh folder under the checkpoint root by default) and
+    returned from it as ``line_id, reason``.
+    """
+    path = rejects_dir or fresh_dir(spark, "rejected-lines")
+    archive.write_rejects(archive.rejected_lines(_lines(spark, d), with_value=True), path)
+    return spark.read.parquet(path).select("line_id", "reason")
 
 
 def ingest_audit_by_object(spark: SparkSession, d: str) -> DataFrame:
@@ -195,17 +204,43 @@ def tag_clusters(spark: SparkSession, d: str) -> DataFrame:
         F.col("node").alias("tag"), "cluster", "size")
 
 
-def api_record_export(spark: SparkSession, d: str) -> DataFrame:
-    """Each post line as the seven-field semicolon record of the API feed."""
+def api_record_export(spark: SparkSession, d: str, topic_dir: str | None = None) -> DataFrame:
+    """Each post line as the seven-field semicolon record of the API feed, published.
+
+    Records are published as unkeyed messages to a flat-record topic folder
+    (``topic_dir``, fresh under the checkpoint root by default; Kafka through
+    ``sources.topic.write_topic``) and returned from it as ``line_id, record``.
+    """
     docs = archive.post_documents(_lines(spark, d))
-    return docs.select("line_id", to_delimited(api_fields(F.col("doc"))).alias("record"))
+    records = docs.select("line_id", to_delimited(api_fields(F.col("doc"))).alias("record"))
+    path = topic_dir or fresh_dir(spark, "flat-topic")
+    publish_to_files(records.select("line_id", F.lit(None).cast("binary").alias("key"),
+                                    to_payload(F.col("record")).alias("value")), path)
+    return spark.read.parquet(path).select("line_id", F.col("value").cast("string").alias("record"))
+
 
+def tracked_keyword_feed(spark: SparkSession, d: str, topic_dir: str | None = None) -> DataFrame:
+    """Post lines mentioning campaign terms, with the number of terms matched.
 
-def tracked_keyword_feed(spark: SparkSession, d: str) -> DataFrame:
-    """Post lines mentioning campaign terms, with the number of terms matched."""
+    Each matching post is published once (with the campaigns it matches) to a
+    tracked topic folder (``topic_dir``, fresh under the checkpoint root by
+    default); the matches are returned as ``line_id, campaign, matched``.
+    """
     terms = normalise_terms(read_table(spark, d, "track_terms"))
-    p = _posts(spark, d).select("line_id", words(F.col("text")).alias("words"))
-    return match_campaigns(p, terms, "line_id")
+    p = _posts(spark, d).select("line_id", "text", words(F.col("text")).alias("words"))
+    matches = match_campaigns(p, terms, "line_id", carry=("text",))
+    path = topic_dir or fresh_dir(spark, "tracked-topic")
+    staged = (matches.groupBy("line_id")
+                     .agg(F.first("text").alias("text"),
+                          F.sort_array(F.collect_list(F.struct("campaign", "matched"))).alias("campaigns")))
+    publish_to_files(staged.select("line_id", F.lit(None).cast("binary").alias("key"),
+                                   to_payload(F.to_json(F.struct("text", "campaigns"))).alias("value")),
+                     path)
+    published = spark.read.parquet(path)
+    return (published.select("line_id", F.inline(F.from_json(
+                F.col("value").cast("string"),
+                "struct<text:string, campaigns:array<struct<campaign:string, matched:int>>>")["campaigns"]))
+            .select("line_id", "campaign", "matched"))
 
 
 def campaign_sentiment(spark: SparkSession, d: str) -> DataFrame:

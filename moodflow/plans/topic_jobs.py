@@ -40,11 +40,19 @@ def topic_backlog_scan(spark: SparkSession, d: str) -> DataFrame:
     return m.select("kafka_partition", "msg_offset", "msg_ts", decode_payload(F.col("value")).alias("value"))
 
 
-def rejected_messages(spark: SparkSession, d: str) -> DataFrame:
-    """Posts-topic messages that cannot be read as posts, with the reason."""
+def rejected_messages(spark: SparkSession, d: str, rejects_dir: str | None = None) -> DataFrame:
+    """Quarantine posts-topic messages that cannot be read as posts, with the reason.
+
+    The rejects (partition, offset, payload, reason) are written as a table
+    under ``rejects_dir`` (fresh under the checkpoint root by default) and
+    returned from it as ``kafka_partition, msg_offset, reason``.
+    """
     m = distinct_messages(_messages(spark, d).where(F.col("topic") == POSTS_TOPIC))
-    return (classify_messages(m).where(F.col("status") == archive.REJECTED)
-            .select("kafka_partition", "msg_offset", "reason"))
+    rejects = (classify_messages(m).where(F.col("status") == archive.REJECTED)
+               .select("kafka_partition", "msg_offset", "reason", "value"))
+    path = rejects_dir or fresh_dir(spark, "rejected-messages")
+    archive.write_rejects(rejects, path)
+    return spark.read.parquet(path).select("kafka_partition", "msg_offset", "reason")
 
 
 def topic_partition_stats(spark: SparkSession, d: str) -> DataFrame:
