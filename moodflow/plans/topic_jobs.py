@@ -95,8 +95,12 @@ def _run_counts(spark: SparkSession, d: str, clock: str = "event", preview_rows:
 
 
 def topic_to_count_tables(spark: SparkSession, d: str) -> DataFrame:
-    """The consumer run over the topic; returns the final label counts."""
-    return consumer.final_counts(spark, _run_counts(spark, d), "sentiment")
+    """The consumer run over the topic; returns the final label counts.
+
+    Each micro-batch quarantines its rejects, appends the three count tables
+    under its run and batch ids and prints up to 20 rows of each count.
+    """
+    return consumer.final_counts(spark, _run_counts(spark, d, preview_rows=20), "sentiment")
 
 
 def stream_tag_window_counts(spark: SparkSession, d: str) -> DataFrame:
