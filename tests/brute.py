@@ -1,6 +1,6 @@
 """Brute-force statements of the archive and topic queries in plain Python.
 
-Built from Python's json module and the rules in ``reference_impl``; used to
+Built from Python's json module and the rules in ``plain_rules``; used to
 check the Spark jobs on the small test tables.
 """
 
@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 EPOCH = datetime(1970, 1, 1)
 

@@ -210,7 +210,7 @@ def test_api_records(spark, small, posts_by_scale):
 def test_scorer_agreement_counts(spark, small):
     pol, ints, negs = brute.lexicon(small)
     c = Counter()
-    from tests import reference_impl as ref
+    from tests import plain_rules as ref
     for r in brute.table(small, "rated_posts"):
         rating = (r["rating"] or "").strip().lower()
         if rating in ("positive", "neutral", "negative"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodflow.plans import archive_jobs, topic_jobs
 from moodflow.sources import archive
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 # Made-up lines covering each reading rule.
 LINE_CASES = [

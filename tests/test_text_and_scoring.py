@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodflow.functions.scoring import Lexicon, resolve_lexicon, score
 from moodflow.functions.text import NOISE_PATTERN, clean_text, hashtags, words
 from moodflow.plans import archive_jobs
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 TEXT_CASES = [
     ("RT @amy: Good day! #Sun https://t.co/x1", ["#Sun"], "RT Good day Sun"),
