@@ -17,6 +17,9 @@ from moodflow.session import ensure_checkpoint_dir
 from moodflow.sources.tables import read_table
 
 BLOCK_TOKENS = 1_000_000
+# Up to so many sources, their budgets are sent to all tasks (about 50 bytes
+# each), so that the documents of a large source stay where they are.
+SENT_SOURCES = 100_000
 MAX_REPEATS = 2.0
 # Exponents tried per pass over the sources, and passes: 16 ** 6 steps in all.
 GRID, PASSES = 16, 6
@@ -74,14 +77,14 @@ def mix(spark: SparkSession, docs: DataFrame, max_repeats: float = MAX_REPEATS,
     sources = sized.groupBy("key").agg(F.sum("tokens").alias("tokens")).checkpoint()
     exponent = find_exponent(sources, max_repeats, min_entropy)
     weight = F.pow("tokens", F.lit(exponent))
-    total, once = sources.agg(F.sum(weight), F.max(F.col("tokens") / weight)).first()
+    total, once, n = sources.agg(F.sum(weight), F.max(F.col("tokens") / weight), F.count("*")).first()
     scale = (budget / total if budget is not None else once) if total else 0.0
     plan = sources.select(
         "key", (weight * scale).alias("budget"),
         F.ceil(F.col("tokens") / BLOCK_TOKENS).alias("blocks"),
         # A budget that is a whole number of passes but for rounding is one.
         F.ceil(F.round(weight * scale / F.col("tokens"), 9)).cast("int").alias("repeats"))
-    dealt = (sized.join(plan, "key")
+    dealt = (sized.join(F.broadcast(plan) if n <= SENT_SOURCES else plan, "key")
                   .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks")))
                   .select("key", "doc_id", "source", "tokens", "block", "budget", "repeats"))
     order = F.xxhash64(F.lit(seed), "repeat", "block")
