@@ -1,8 +1,8 @@
 """The main text of web pages, by two passes of rules over text blocks.
 
-A page is cut into blocks at every tag that starts a new line. The first pass
-decides what it can from a block's surroundings, length, share of link text
-and density of stop words. The second gives each short block left over the
+A page is cut into blocks at every tag that starts a new line; those in menus,
+footers, adverts and the like are left out. The first pass decides what it can
+from a block's length, share of link text and density of stop words. The second gives each short block left over the
 label of its nearest decided neighbours.
 """
 
@@ -106,7 +106,7 @@ def split_blocks(html: str) -> list[Block]:
 
 def _first_pass(text: str, block: Block) -> bool | None:
     """True for main text, False for anything else, None if it is too short to tell."""
-    if block.around or block.linked > MAX_LINKS * len(text):
+    if block.linked > MAX_LINKS * len(text):
         return False
     if block.main:
         return True
@@ -125,7 +125,8 @@ def main_text(html: str | None) -> str:
     if those on both sides are as near, and counts as main text on a page that
     decides nothing.
     """
-    blocks = [(text, b) for b in split_blocks(html or "") if (text := " ".join("".join(b.parts).split()))]
+    blocks = [(text, b) for b in split_blocks(html or "")
+              if not b.around and (text := " ".join("".join(b.parts).split()))]
     labels = [_first_pass(text, b) for text, b in blocks]
     nearest = [[(len(labels), True)] * len(labels) for _ in range(2)]
     for side, order in zip(nearest, (range(len(labels)), reversed(range(len(labels))))):
