@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodflow.operators.graph import connected_components
@@ -44,6 +46,35 @@ def test_upsert_later_write_replaces(spark):
     assert got == {("a", 5), ("b", 0)}
 
 
+@pytest.mark.parametrize("stop_at", ["compacted", "contrib", "batches", "versions"])
+def test_a_stopped_apply_is_repeated_in_full(spark, monkeypatch, stop_at):
+    schema = "equip_id long, run_id long, batch_id long, timestamp string, word string, " \
+             "sentiment string, count string"
+    first = spark.createDataFrame([(1, 1, 0, "2026-01-01 00:00:02", "a", "positive", "3")], schema)
+    second = spark.createDataFrame([(2, 1, 1, "2026-01-02 00:00:02", "b", "positive", "4")], schema)
+    store = WordCountStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    store.apply(first)
+    write = DataFrameWriter.parquet
+
+    def stop_after(self, path, *args, **kwargs):
+        if stop_at == "versions" and "versions" in path:
+            raise InterruptedError
+        write(self, path, *args, **kwargs)
+        if f"/{stop_at}" in path:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", stop_after)
+        with pytest.raises(InterruptedError):
+            store.apply(second)
+    assert {(r.word, r["count"]) for r in store.compacted().collect()} == {("a", 3)}
+    days = store._days()
+    store.apply(second)
+    assert {(r.word, r["count"]) for r in store.compacted().collect()} == {("a", 3), ("b", 4)}
+    assert store._days()["20260101"] == days["20260101"]   # an untouched day is not rewritten
+    assert store.applied_batches().count() == 2
+
+
 def test_registered_upsert_equals_merge(spark, small):
     assert_same_rows(model_jobs.count_store_upsert(spark, small).collect(),
                      _merged_words(spark, small).collect())
@@ -58,7 +89,7 @@ def test_connected_components(spark):
 
 
 def test_long_chain_converges(spark):
-    n = 40
+    n = 400
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)], "src long, dst long")
     got = connected_components(spark, edges).select("cluster", "size").distinct().collect()
     assert [(r.cluster, r.size) for r in got] == [(0, n + 1)]
