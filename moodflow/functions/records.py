@@ -80,7 +80,7 @@ def parse_delimited(value: Column) -> Column:
 
     def count(i: int) -> Column:
         raw = part(i)
-        return F.when(raw.rlike("^[0-9]+$"), raw.try_cast("long"))
+        return F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("long"))
 
     return F.struct(
         ok.alias("ok"),

@@ -22,12 +22,16 @@ from moodflow.sources.topic import (FLAT_TOPIC, POSTS_TOPIC, classify_messages,
 from moodflow.streaming import consumer, queries
 
 
+# Table files read per micro-batch, so that a backlog is worked off in pieces.
+FILES_PER_BATCH = 64
+
+
 def _messages(spark: SparkSession, d: str) -> DataFrame:
     return balance(message_table(spark, d))
 
 
 def _stream(spark: SparkSession, d: str) -> DataFrame:
-    return message_table_stream(spark, table_glob(d))
+    return message_table_stream(spark, table_glob(d), FILES_PER_BATCH)
 
 
 def _lexicon(spark: SparkSession, d: str) -> Lexicon:
@@ -168,12 +172,8 @@ def user_sessions(spark: SparkSession, d: str) -> DataFrame:
 def stream_post_dedup(spark: SparkSession, d: str) -> DataFrame:
     """Each post id passed through once, from its first delivery."""
     target = fresh_dir(spark, "post-dedup")
-    stream = queries.first_deliveries(_stream(spark, d))
-    q = (stream.writeStream.format("parquet").option("path", f"{target}/posts")
-               .option("checkpointLocation", f"{target}/_checkpoint").outputMode("append")
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(queries.DEDUP_SCHEMA).parquet(f"{target}/posts")
+    consumer.run_to_end(_stream(spark, d), queries.first_deliveries_job(target), f"{target}/_checkpoint")
+    return consumer.stored_output(spark, target, queries.FIRST_DELIVERIES).drop("run_id", "batch_id")
 
 
 def watermarked_event_counts(spark: SparkSession, d: str) -> DataFrame:

@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False,
     read as a file stream, ``max_files_per_trigger`` objects per batch.
     """
     if streaming:
-        reader = spark.readStream.option("lineSep", "\n")
+        reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.text(path)

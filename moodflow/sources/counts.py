@@ -67,13 +67,14 @@ def counting_rows(stored: DataFrame, table_name: str) -> DataFrame:
     term = TERM_COLUMN[table_name]
     term_col = F.col(term) if term else F.lit(None).cast("string")
     rows = (stored.where(valid_count())
-                  .select("equip_id", "run_id", "batch_id", "timestamp",
+                  .select("equip_id", "run_id", "batch_id", parse_utc(F.col("timestamp")).alias("window_end"),
                           term_col.alias("term"), "sentiment",
                           numeric_count().alias("count")))
-    latest = (rows.groupBy("run_id", "batch_id", "term", "sentiment")
-                  .agg(F.max_by(F.struct("timestamp", "count"), "equip_id").alias("w")))
-    return latest.select("run_id", "batch_id", parse_utc(F.col("w.timestamp")).alias("window_end"),
-                         "term", "sentiment", F.col("w.count").alias("count"))
+    # One value per aggregate, both of fixed width, so that Spark can hash them.
+    return (rows.groupBy("run_id", "batch_id", "term", "sentiment")
+                .agg(F.max_by("window_end", "equip_id").alias("window_end"),
+                     F.max_by("count", "equip_id").alias("count"))
+                .select("run_id", "batch_id", "window_end", "term", "sentiment", "count"))
 
 
 def merge_history(stored: DataFrame, table_name: str) -> DataFrame:

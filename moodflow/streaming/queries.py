@@ -2,26 +2,21 @@
 
 Each ``*_job`` returns a ``StreamJob`` whose per-batch outputs are stored by
 batch (stateless, replay-safe); the matching ``*_result`` function merges the
-stored rows into the final answer. ``first_deliveries`` and
-``watermarked_counts`` use Spark's own streaming state instead.
+stored rows into the final answer. ``watermarked_counts`` uses Spark's own
+streaming state instead.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodflow.functions.scoring import Lexicon
 from moodflow.functions.text import hashtags
 from moodflow.functions.timebuckets import minute_start
 from moodflow.operators.enrich import enrich
 from moodflow.operators.sessions import block_sessions, sessions_from_partials
+from moodflow.session import path_exists
 from moodflow.sources import archive
 from moodflow.sources.topic import POSTS_TOPIC, classify_messages
 from moodflow.streaming.consumer import StreamJob, enriched_batch, stored_output
@@ -73,42 +68,27 @@ def sessions_result(spark: SparkSession, target: str, gap_minutes: int = 30) ->
     return sessions_from_partials(stored_output(spark, target, "partial_sessions"), gap_minutes)
 
 
-# Ship moodflow's Python functions to workers by value, so grouped-state
-# functions run even where the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules["moodflow"])
-
-DEDUP_SCHEMA = "post_id long, kafka_partition int, msg_offset long, msg_ts timestamp"
-
+FIRST_DELIVERIES = "first_deliveries"
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post id's earliest message the first time the id is seen."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.sort_values(["msg_ts", "kafka_partition", "msg_offset"]).iloc[:1]
-            if best is None or tuple(top.iloc[0][["msg_ts", "kafka_partition", "msg_offset"]]) < \
-                    tuple(best.iloc[0][["msg_ts", "kafka_partition", "msg_offset"]]):
-                best = top
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield best[["post_id", "kafka_partition", "msg_offset", "msg_ts"]]
 
+def first_deliveries_job(target: str) -> StreamJob:
+    """Each post id once: its first message by (msg_ts, partition, offset) in the batch that brings it.
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each post id once: its first message by (msg_ts, partition, offset).
-
-    A streaming grouped-state operator keyed by post id; the state (a seen
-    flag per id) never expires, so an id emitted in one batch is never
-    emitted again, across restarts too. Redelivered copies of one message
-    share the post id, so they need no separate de-duplication.
+    Ids passed on by earlier batches are looked up in the job's own output, so
+    an id never appears again, across restarts too.
     """
-    posts = (classify_messages(messages.where(F.col("topic") == POSTS_TOPIC))
-             .where((F.col("status") == archive.POST) & F.col("post_id").isNotNull())
-             .select("post_id", "kafka_partition", "msg_offset", "msg_ts"))
-    return posts.groupBy("post_id").applyInPandasWithState(
-        _first_delivery, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    def build(posts: DataFrame, batch_id: int) -> DataFrame:
+        first = (posts.where(F.col("post_id").isNotNull()).groupBy("post_id")
+                      .agg(F.min(F.struct("msg_ts", "kafka_partition", "msg_offset")).alias("m"))
+                      .select("post_id", "m.kafka_partition", "m.msg_offset", "m.msg_ts"))
+        spark = posts.sparkSession
+        if not path_exists(spark, f"{target}/{FIRST_DELIVERIES}"):
+            return first
+        earlier = stored_output(spark, target, FIRST_DELIVERIES).where(F.col("batch_id") < batch_id)
+        return first.join(earlier.select("post_id"), "post_id", "left_anti")
+
+    # Copies of a message share its post id, so they need no handling of their own.
+    return StreamJob(target, {FIRST_DELIVERIES: build}, quarantine=False, fields=("post_id",), unique=False)
 
 
 def watermarked_counts(messages: DataFrame, lex: Lexicon, lateness: str = "10 minutes",

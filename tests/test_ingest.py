@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodflow.plans import archive_jobs, topic_jobs
 from moodflow.sources import archive
 from tests import plain_rules as ref
+from tests.conftest import assert_same_rows
 
 # Made-up lines covering each reading rule.
 LINE_CASES = [
@@ -152,3 +153,15 @@ def test_reading_raw_objects(spark):
     stream = archive.read_lines(spark, f"{root}/feed-a/2026/03/01/00", streaming=True,
                                 max_files_per_trigger=1)
     assert stream.isStreaming
+
+
+def test_stream_reads_nested_objects(spark, tmp_path):
+    for hour in ("00", "01"):
+        folder = tmp_path / "archive" / "2026" / hour
+        folder.mkdir(parents=True)
+        (folder / "part.jsonl").write_text(f'{{"text": "{hour}"}}\n')
+    stream = archive.read_lines(spark, str(tmp_path / "archive"), streaming=True)
+    query = stream.writeStream.format("memory").queryName("nested_lines").trigger(availableNow=True).start()
+    query.awaitTermination()
+    batch = archive.read_lines(spark, str(tmp_path / "archive"))
+    assert_same_rows(spark.table("nested_lines").collect(), batch.select("value").collect())

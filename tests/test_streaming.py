@@ -71,6 +71,22 @@ def test_consumer_equals_batch_for_any_split(spark, request, scale):
     assert rejects == topic_jobs.rejected_messages(spark, small).count()
 
 
+@pytest.mark.parametrize("order", [[("kafka_partition", "ascending"), ("msg_offset", "ascending")],
+                                   [("msg_ts", "descending")]])
+def test_counts_do_not_depend_on_arrival_order(spark, small, topic_posts, order):
+    """Messages hours behind the newest count, and copies in later batches do not."""
+    table = pq.read_table(f"{small}/topic_messages.parquet").sort_by(order)
+    folder, lex = tempfile.mkdtemp(prefix="run-", dir="/tmp"), Lexicon.load(
+        spark.read.parquet(f"{small}/lexicon.parquet"))
+    target, step = tempfile.mkdtemp(prefix="run-", dir="/tmp"), -(-table.num_rows // 3)
+    for i in range(4):  # the last file repeats part of the first, after a restart
+        pq.write_table(table.slice(i * step, step) if i < 3 else table.slice(0, 50), f"{folder}/{i}.parquet")
+        if i >= 2:
+            consumer.run_to_end(message_table_stream(spark, folder, 1), consumer.count_job(target, lex),
+                                f"{target}/_checkpoint")
+    assert_same_rows(consumer.final_counts(spark, target, "sentiment").collect(), label_counts(topic_posts))
+
+
 def test_consumer_restart_and_replay(spark, small, topic_posts):
     lex = Lexicon.load(spark.read.parquet(f"{small}/lexicon.parquet"))
     folder, files = split_topic(small, 4)
@@ -85,7 +101,7 @@ def test_consumer_restart_and_replay(spark, small, topic_posts):
     # replaying a batch (same run and batch id) overwrites its own partition
     job = consumer.count_job(target, lex)
     replay = spark.read.parquet(files[1])
-    job.process(consumer.unique_messages(replay), 1)
+    job.process(replay.where("topic = 'posts'"), 1)
     assert_same_rows(consumer.final_counts(spark, target, "sentiment").collect(), before)
 
 
