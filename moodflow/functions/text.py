@@ -25,28 +25,17 @@ TAG_PATTERN = r"#[\p{L}\p{N}_]+"
 _WHITE = r"\x09-\x0d\x1c-\x1f\x85\p{Z}"
 
 # The cleaning pass as written in the rules above.
-NOISE_PATTERN = r"@[A-Za-z0-9]+|[^A-Za-z0-9]|[\p{L}\p{N}_]+://[" + "^" + _WHITE + r"]+"
-
-# The same pass, faster on long texts. A link can only win at an ASCII letter
-# or digit (anything else is taken by the one-character branch first), and a
-# run preceded by an ASCII letter or digit was already tried from its start,
-# so the link branch is only attempted at the start of an ASCII run and
-# scans the run possessively. Equivalent to NOISE_PATTERN; tests check this.
-FAST_NOISE_PATTERN = (
-    r"@[A-Za-z0-9]+|[^A-Za-z0-9]"
-    r"|(?<![A-Za-z0-9])[A-Za-z0-9][\p{L}\p{N}_]*+://[" + "^" + _WHITE + r"]++"
-)
-
-WORD_PATTERN = r"[A-Za-z0-9]+"
+NOISE_PATTERN = rf"@[A-Za-z0-9]+|[^A-Za-z0-9]|[\p{{L}}\p{{N}}_]+://[^{_WHITE}]+"
 
 # Cleaning and splitting in one scan: mentions and links are matched and
 # dropped, other characters that are not ASCII letters or digits are skipped,
-# and group 1 captures each ASCII letter/digit run. Runs never contain the
-# start of a mention or link (see FAST_NOISE_PATTERN), so the captured runs
-# are exactly the words left by the cleaning pass.
+# and group 1 captures each ASCII letter/digit run. In the cleaning pass a link
+# can only win at an ASCII letter or digit, and a run preceded by one was
+# already tried from its start, so links are only tried at the start of a run.
+# The captured runs are exactly the words left by the cleaning pass.
 WORD_TOKEN_PATTERN = (
     r"@[A-Za-z0-9]+"
-    r"|(?<![A-Za-z0-9])[A-Za-z0-9][\p{L}\p{N}_]*+://[" + "^" + _WHITE + r"]++"
+    rf"|(?<![A-Za-z0-9])[A-Za-z0-9][\p{{L}}\p{{N}}_]*+://[^{_WHITE}]++"
     r"|([A-Za-z0-9]+)"
 )
 
@@ -67,11 +56,6 @@ def clean_text(word_array: Column) -> Column:
     return F.array_join(word_array, " ")
 
 
-def lower_words(word_array: Column) -> Column:
-    """Words lower-cased, for scoring and keyword matching only."""
-    return F.transform(word_array, lambda w: F.lower(w))
-
-
 def squash_space(text: Column) -> Column:
     """Trim surrounding white space and collapse inner runs to one space."""
     trimmed = F.regexp_replace(text, "^[" + _WHITE + "]+|[" + _WHITE + "]+$", "")

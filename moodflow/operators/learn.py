@@ -65,8 +65,6 @@ def text_features(df: DataFrame, lex: Lexicon, text_col: str = "text", key: str
         "lex_pos": (F.col("sentiment") == "positive").cast("double"),
         "lex_neg": (F.col("sentiment") == "negative").cast("double"),
         "lex_neu": (F.col("sentiment") == "neutral").cast("double"),
-        "lex_polarity": F.col("polarity").cast("double"),
-        "lex_hits": F.log1p(F.col("hits").cast("double")),
     }).withColumnRenamed("sentiment", "lexicon_label")
 
 
