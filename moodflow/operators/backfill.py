@@ -8,9 +8,6 @@ beside them with their reason.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +16,7 @@ from moodflow.functions.scoring import Lexicon
 from moodflow.operators.enrich import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, all_counts,
                                        enrich, with_window)
 from moodflow.sources import archive
+from moodflow.sources.versions import latest_path, publish_version
 
 TERM_COLUMN = {SENTIMENT: None, TAG_SENTIMENT: "tag", WORD_SENTIMENT: "word"}
 
@@ -36,8 +34,6 @@ def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target:
     outputs are written. Returns the counts read back in long form
     ``table_name, window_end, term, sentiment, count``.
     """
-    version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    out = f"{target}/version={version}"
     # kept rows carry the raw line only when it is rejected (rejects are rare)
     classified = (archive.classify(lines.select("line_id", "value"))
                   .where(F.col("status").isin(archive.POST, archive.REJECTED))
@@ -45,32 +41,29 @@ def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target:
                           F.when(F.col("status") == archive.REJECTED, F.col("value")).alias("value"),
                           "text", "created_at")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
+
+    def write(out: str) -> None:
         (classified.where(F.col("status") == archive.REJECTED).select("line_id", "reason", "value")
                    .write.parquet(f"{out}/rejects"))
         posts = classified.where(F.col("status") == archive.POST).select("line_id", "text", "created_at")
         enriched = with_window(enrich(posts, Lexicon.load(lexicon)), "created_at")
         all_counts(enriched).write.partitionBy("table_name").parquet(f"{out}/counts")
+
+    try:
+        publish_version(spark, target, write)
     finally:
         classified.unpersist()
-    spark.createDataFrame([(version, out)], "version string, path string").write.mode("append").parquet(
-        f"{target}/_versions")
     return read_backfill(spark, target)
 
 
-def latest_version(spark: SparkSession, target: str) -> str:
-    """Folder of the latest completed backfill under ``target``."""
-    return spark.read.parquet(f"{target}/_versions").orderBy(F.desc("version")).first().path
-
-
 def read_table_of(spark: SparkSession, target: str, name: str) -> DataFrame:
     """One backfilled table with its own term column (``tag`` or ``word``)."""
-    rows = spark.read.parquet(f"{latest_version(spark, target)}/counts/table_name={name}")
+    rows = spark.read.parquet(f"{latest_path(spark, target)}/counts/table_name={name}")
     term = TERM_COLUMN[name]
     return rows.withColumnRenamed("term", term) if term else rows.drop("term")
 
 
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:
     """The three backfilled tables of the latest version, in long form."""
-    return spark.read.parquet(f"{latest_version(spark, target)}/counts").select(
+    return spark.read.parquet(f"{latest_path(spark, target)}/counts").select(
         "table_name", "window_end", "term", "sentiment", "count")

@@ -77,23 +77,26 @@ def word_counts(windowed: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("count")))
 
 
-def all_counts(windowed: DataFrame) -> DataFrame:
+def all_counts(windowed: DataFrame, weight: str | None = None) -> DataFrame:
     """The three count tables in one long frame.
 
     ``table_name, window_end, term, sentiment, count`` with ``term`` null for
     label counts. One expand-and-aggregate pass: each post contributes one
     label row plus one row per tag and per word, and a single aggregate counts
-    all three, so the enriched posts are read once.
+    all three, so the enriched posts are read once. With ``weight``, a column of
+    ``windowed``, a post counts for as much as it says.
     """
     units = F.concat(
         F.array(F.struct(F.lit(SENTIMENT).alias("t"), F.lit(None).cast("string").alias("term"))),
         F.transform("tags", lambda x: F.struct(F.lit(TAG_SENTIMENT).alias("t"), x.alias("term"))),
         F.transform("words", lambda x: F.struct(F.lit(WORD_SENTIMENT).alias("t"), x.alias("term"))),
     )
-    return (windowed.select("window_end", "sentiment", F.explode(units).alias("u"))
+    total = F.sum(weight) if weight else F.count(F.lit(1))
+    return (windowed.select("window_end", "sentiment", *([weight] if weight else []),
+                            F.explode(units).alias("u"))
                     .groupBy(F.col("u.t").alias("table_name"), "window_end",
                              F.col("u.term").alias("term"), "sentiment")
-                    .agg(F.count(F.lit(1)).alias("count")))
+                    .agg(total.alias("count")))
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 Classifier: human ratings give each rated post a label (its most frequent
 usable rating; ties skipped). Posts with ``post_id % 5 == 0`` are held out.
-Features come from the text only: hashed lower-cased word counts plus the
-lexicon scorer's label. Multinomial naive Bayes is fitted with Spark ML (one
-aggregation pass per fit). Cross-validation on the training posts decides
-between it and the lexicon scorer, so small or noisy rating sets do not make
-labels worse than the lexicon's. The choice and pipeline are saved so a
-stream can score with the same model.
+Features come from the text only: its words and symbols (emoji, emoticons) and
+the lexicon scorer's label and polarity, fitted with a multinomial logistic
+regression. Its penalty keeps the weights of rare words small, so that with few
+ratings the lexicon's signals lead. A saved classifier can be loaded to label a
+stream.
 
 Lexicon expansion: polarity spreads from known words to unknown words that
 appear near them (within ``radius`` positions) in posts, round after round.
@@ -15,10 +14,11 @@ appear near them (within ``radius`` positions) in posts, round after round.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,48 +29,58 @@ from moodflow.functions.text import words
 from moodflow.session import ensure_checkpoint_dir
 
 HELD_OUT_MODULUS = 5
-# Fewer labelled training posts than this are too few to fit word weights;
-# the lexicon scorer labels posts instead.
-MIN_TRAINING_POSTS = 100
 NUM_FEATURES = 1 << 14
+# Penalty on squared weights, chosen by leaving out a third of the training posts.
+PENALTY = 0.01
+# White-space separated tokens without letters or digits, and hearts.
+SYMBOLS = r"(?<!\S)([^\sA-Za-z0-9]+|<3)(?!\S)"
 
 
 def usable_ratings(rated: DataFrame) -> DataFrame:
     """Ratings normalised (trimmed, lower-cased) and kept when a known label."""
     r = F.lower(F.trim(F.regexp_replace(F.col("rating"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
-    return rated.select("rating_id", "post_id", "text", r.alias("rating")).where(
-        F.col("rating").isin(*LABELS))
+    return rated.withColumn("rating", r).where(F.col("rating").isin(*LABELS))
 
 
-def post_labels(rated: DataFrame) -> DataFrame:
-    """Each rated post's most frequent usable rating; posts with a tie are skipped."""
-    votes = usable_ratings(rated).groupBy("post_id", "rating").agg(
-        F.count(F.lit(1)).alias("votes"), F.min("text").alias("text"))
-    best = votes.groupBy("post_id").agg(
-        F.max_by(F.struct("rating", "text"), "votes").alias("b"),
-        F.max("votes").alias("top"))
-    ties = (votes.join(best.select("post_id", "top"), "post_id")
-                 .where(F.col("votes") == F.col("top"))
-                 .groupBy("post_id").agg(F.count(F.lit(1)).alias("_leaders")))
-    return (best.join(ties, "post_id").where(F.col("_leaders") == 1)
-                .select("post_id", F.col("b.text").alias("text"), F.col("b.rating").alias("label")))
+def pool_ratings(*tables: DataFrame) -> DataFrame:
+    """Several rating tables as one; a post's text comes from the first that rates it."""
+    pooled = [t.withColumn("source", F.lit(i)) for i, t in enumerate(tables)]
+    out = pooled[0]
+    for t in pooled[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def post_labels(pooled: DataFrame) -> DataFrame:
+    """Each rated post's most frequent usable rating; posts with a tie are skipped.
+
+    ``pooled`` comes from ``pool_ratings``. The text is that of the post's
+    usable row with the smallest source and ``rating_id``.
+    """
+    votes = usable_ratings(pooled).groupBy("post_id").agg(
+        F.min(F.struct("source", "rating_id", "text")).alias("first"),
+        *[F.count_if(F.col("rating") == lab).alias(lab) for lab in LABELS])
+    top = F.greatest(*LABELS)
+    leaders = F.filter(F.array(*[F.when(F.col(lab) == top, F.lit(lab)) for lab in LABELS]),
+                       lambda lab: lab.isNotNull())
+    return (votes.select("post_id", F.col("first.text").alias("text"), leaders.alias("leaders"))
+                 .where(F.size("leaders") == 1)
+                 .select("post_id", "text", F.col("leaders")[0].alias("label")))
 
 
 def text_features(df: DataFrame, lex: Lexicon, text_col: str = "text", key: str = "line_id") -> DataFrame:
-    """Text-only model inputs: lower-cased words and the lexicon scorer's signals."""
-    w = df.withColumn("words", words(F.col(text_col)))
-    s = score(w, lex, "words", key)
-    return s.withColumns({
-        "tokens": F.transform("words", lambda x: F.lower(x)),
-        "lex_pos": (F.col("sentiment") == "positive").cast("double"),
-        "lex_neg": (F.col("sentiment") == "negative").cast("double"),
-        "lex_neu": (F.col("sentiment") == "neutral").cast("double"),
+    """Text-only model inputs: distinct words and symbols, and the lexicon scorer's signals."""
+    scored = score(df.withColumn("words", words(F.col(text_col))), lex, "words", key)
+    tokens = F.concat(F.transform("words", lambda x: F.lower(x)),
+                      F.regexp_extract_all(text_col, F.lit(SYMBOLS)))
+    return scored.withColumns({
+        "tokens": F.array_distinct(tokens),
+        **{f"lexicon_{lab}": (F.col("sentiment") == lab).cast("double") for lab in LABELS},
     }).withColumnRenamed("sentiment", "lexicon_label")
 
 
 def _label_index(col: str) -> Column:
-    return (F.when(F.col(col) == LABELS[0], 0.0).when(F.col(col) == LABELS[1], 1.0)
-             .when(F.col(col) == LABELS[2], 2.0))
+    return (F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col(col)) - 1).cast("double")
 
 
 def _index_label(col: str) -> Column:
@@ -78,105 +88,81 @@ def _index_label(col: str) -> Column:
 
 
 @dataclass
-class TrainedClassifier:
-    """A fitted text classifier.
+class Classifier:
+    """A fitted text classifier: a Spark ML pipeline and the lexicon its features need."""
 
-    ``model`` is a Spark ML pipeline (hashed word counts plus the lexicon's
-    label as features, multinomial naive Bayes), or None when
-    cross-validation on the training posts found the lexicon scorer itself
-    more accurate; predictions then follow the lexicon.
-    """
+    model: PipelineModel
+    lexicon: DataFrame
 
-    model: PipelineModel | None
-    lex: Lexicon
-    held_out_model: float | None
-    held_out_lexicon: float | None
-    held_out_posts: int
-    cv_model: float | None = None
-    cv_lexicon: float | None = None
+    def __post_init__(self) -> None:
+        self.lex = Lexicon.load(self.lexicon)
 
     def predict(self, df: DataFrame, text_col: str = "text", key: str = "line_id") -> DataFrame:
         """Add ``sentiment`` predicted from the text of each row."""
-        feats = text_features(df, self.lex, text_col, key)
-        keep = list(df.columns)
-        if self.model is None:
-            return feats.select(*keep, F.col("lexicon_label").alias("sentiment"))
-        out = self.model.transform(feats)
-        return out.select(*keep, _index_label("prediction").alias("sentiment"))
+        out = self.model.transform(text_features(df, self.lex, text_col, key))
+        return out.select(*df.columns, _index_label("prediction").alias("sentiment"))
 
     def save(self, path: str) -> None:
-        """Save the pipeline (or the lexicon choice) for a streaming scorer to load."""
-        spark = SparkSession.getActiveSession()
-        if self.model is not None:
-            self.model.write().save(f"{path}/pipeline")
-        spark.createDataFrame(
-            [("naive_bayes" if self.model is not None else "lexicon", self.cv_model, self.cv_lexicon)],
-            "kind string, cv_model double, cv_lexicon double").write.parquet(
-            f"{path}/choice")
-
-
-def _pipeline(smoothing: float) -> Pipeline:
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
-    assemble = VectorAssembler(inputCols=["tf", "lex_pos", "lex_neg", "lex_neu"], outputCol="features")
-    nb = NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial",
-                    smoothing=smoothing)
-    return Pipeline(stages=[tf, assemble, nb])
-
-
-def _accuracy(predicted: DataFrame) -> float | None:
-    return predicted.select(F.avg((F.col("prediction") == F.col("label_idx")).cast("double"))).first()[0]
-
-
-def train_classifier(rated: DataFrame, lexicon: DataFrame, folds: int = 5,
-                     smoothing: float = 1.0) -> TrainedClassifier:
-    """Fit on non-held-out rated posts; report held-out agreement of model and lexicon.
-
-    Model choice uses only training posts: ``folds``-fold cross-validation
-    compares naive Bayes with the lexicon scorer, and the better one (the
-    lexicon on ties) labels posts. Held-out posts are used for the report only.
+        """Save pipeline and lexicon under ``path``, a new folder."""
+        self.model.write().save(f"{path}/pipeline")
+        self.lexicon.write.parquet(f"{path}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """A classifier that ``save`` wrote."""
+        return cls(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/lexicon"))
+
+
+def _pipeline(penalty: float) -> Pipeline:
+    signals = [f"lexicon_{lab}" for lab in LABELS] + ["polarity"]
+    return Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES, binary=True),
+        VectorAssembler(inputCols=["tf", *signals], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
+                           regParam=penalty, standardization=False, maxIter=30),
+    ])
+
+
+def train_classifier(pooled: DataFrame, lexicon: DataFrame,
+                     penalty: float = PENALTY) -> tuple[Classifier, DataFrame]:
+    """Fit on the rated posts that are not held out.
+
+    Returns the classifier and its report, one row: ``held_out_posts`` and the
+    shares of them to which the classifier and the lexicon scorer give the
+    human label. Held-out posts serve the report only. Without any training
+    post there is nothing to learn from, and a ``ValueError`` says so.
     """
-    lex = Lexicon.load(lexicon)
-    labelled = post_labels(rated).withColumn("label_idx", _label_index("label"))
-    feats = text_features(labelled, lex, key="post_id").withColumn(
-        "_fold", F.pmod(F.xxhash64("post_id"), F.lit(folds))).cache()
-    held = F.pmod(F.col("post_id"), F.lit(HELD_OUT_MODULUS)) == 0
-    train = feats.where(~held)
-    test = feats.where(held)
-    lex_hit = (F.col("lexicon_label") == F.col("label")).cast("double")
-    cv_lex, n_train = train.select(F.avg(lex_hit), F.count(F.lit(1))).first()
-    fold_scores = []
-    for k in range(folds if n_train >= MIN_TRAINING_POSTS else 0):
-        fit_part = train.where(F.col("_fold") != k)
-        eval_part = train.where(F.col("_fold") == k)
-        if fit_part.limit(1).count() == 0 or eval_part.limit(1).count() == 0:
-            continue
-        acc = _accuracy(_pipeline(smoothing).fit(fit_part).transform(eval_part))
-        fold_scores.append((acc, eval_part.count()))
-    total = sum(n for _, n in fold_scores)
-    cv_model = sum(a * n for a, n in fold_scores) / total if total else None
-    use_model = cv_model is not None and cv_lex is not None and cv_model > cv_lex
-    model = _pipeline(smoothing).fit(train) if use_model else None
-    if model is not None:
-        held_model = _accuracy(model.transform(test))
-    else:
-        held_model = test.select(F.avg(lex_hit)).first()[0]
-    held_lex = test.select(F.avg(lex_hit)).first()[0]
-    n_test = test.count()
+    held_out = F.pmod("post_id", F.lit(HELD_OUT_MODULUS)) == 0
+    labelled = post_labels(pooled).withColumns({
+        "label_idx": _label_index("label"), "held_out": held_out})
+    feats = text_features(labelled, Lexicon.load(lexicon), key="post_id").cache()
+    train = feats.where(~F.col("held_out"))
+    if train.isEmpty():
+        raise ValueError("no rated post to learn from")
+    model = _pipeline(penalty).fit(train)
+
+    def share(hit: Column) -> Column:
+        return F.avg(hit.cast("double"))
+    report = model.transform(feats.where("held_out")).agg(
+        F.count(F.lit(1)).alias("held_out_posts"),
+        share(F.col("prediction") == F.col("label_idx")).alias("classifier_agreement"),
+        share(F.col("lexicon_label") == F.col("label")).alias("lexicon_agreement"))
+    figures = train.sparkSession.createDataFrame(report.collect(), report.schema)
     feats.unpersist()
-    return TrainedClassifier(model, lex, held_model, held_lex, n_test, cv_model, cv_lex)
+    return Classifier(model, lexicon), figures
 
 
 def expand_lexicon(spark: SparkSession, word_lists: DataFrame, lexicon: DataFrame,
-                   rounds: int = 3, radius: int = 2, min_support: int = 5,
+                   radius: int = 2, min_support: int = 5,
                    min_strength: float = 15.0, damping: float = 0.8) -> DataFrame:
     """Grow a lexicon by propagating polarity to neighbouring words.
 
     ``word_lists`` has a ``words`` array per post. Co-occurrence counts of
     (word, neighbour within ``radius`` positions) are built once, in-row and
-    aggregated map-side, and checkpointed. Each round, an unknown alphabetic
-    word with at least ``min_support`` co-occurrences with known polarity
+    aggregated map-side, and checkpointed. Each round, an unknown word with at least ``min_support`` co-occurrences with known polarity
     words gets weight ``damping * mean neighbour weight`` (rounded, clamped to
-    -100..100) when its magnitude reaches ``min_strength``. Returns
+    -100..100) when its magnitude reaches ``min_strength``. Rounds end when none
+    adds a word; ``damping`` below 1 makes sure of that. Returns
     ``term, kind, weight, round, support``; seeds have round 0.
     """
     ensure_checkpoint_dir(spark)
@@ -197,10 +183,10 @@ def expand_lexicon(spark: SparkSession, word_lists: DataFrame, lexicon: DataFram
                       .select(F.explode(pairs).alias("p"))
                       .groupBy(F.col("p.word").alias("word"), F.col("p.nb").alias("nb"))
                       .agg(F.count(F.lit(1)).alias("n"))
-                      .where(F.col("word").rlike("^[a-z]+$")))
+                      .where(F.col("word").rlike("[a-z]")))
     cooc = cooc.join(modifiers.withColumnRenamed("term", "word"), "word", "left_anti").checkpoint()
     known = seeds.checkpoint()
-    for r in range(1, rounds + 1):
+    for r in itertools.count(1):
         votes = (cooc.join(known.select(F.col("term").alias("nb"), "weight"), "nb")
                      .join(known.select(F.col("term").alias("word")), "word", "left_anti")
                      .groupBy("word").agg(F.sum("n").alias("support"),
@@ -210,7 +196,9 @@ def expand_lexicon(spark: SparkSession, word_lists: DataFrame, lexicon: DataFram
                                 F.round(F.col("mean") * damping).cast("int"))))
                     .where(F.abs(F.col("weight")) >= min_strength)
                     .select(F.col("word").alias("term"), "weight", F.lit(r).alias("round"),
-                            F.col("support").cast("long")))
-        known = known.unionByName(new).checkpoint()
+                            F.col("support").cast("long")).checkpoint())
+        if new.isEmpty():
+            break
+        known = known.unionByName(new)
     return known.select("term", F.lit("polarity").alias("kind"), F.col("weight").cast("int"),
                         F.col("round").cast("int"), "support")

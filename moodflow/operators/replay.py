@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.sources.topic import to_payload, write_topic
+from moodflow.sources.topic import POSTS_TOPIC, to_payload, write_topic
 
 
 def replay_messages(lines: DataFrame) -> DataFrame:
@@ -21,6 +21,14 @@ def replay_messages(lines: DataFrame) -> DataFrame:
                          to_payload(F.col("value")).alias("value")))
 
 
+def topic_messages(messages: DataFrame, partitions: int = 8) -> DataFrame:
+    """``replay_messages`` as the posts topic would hold them; a line's id is its offset."""
+    return messages.select(F.lit(POSTS_TOPIC).alias("topic"),
+                           F.pmod("line_id", F.lit(partitions)).cast("int").alias("kafka_partition"),
+                           F.col("line_id").cast("long").alias("msg_offset"), F.col("key").alias("msg_key"),
+                           "value", F.current_timestamp().alias("msg_ts"))
+
+
 def publish(messages: DataFrame, servers: str, topic: str = "posts",
             options: dict[str, str] | None = None) -> int:
     """Publish to a Kafka topic; returns the number of messages sent."""

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from moodflow.functions.scoring import Lexicon
 from moodflow.operators import approx
 from moodflow.operators.enrich import distinct_posts, enrich, word_occurrences
-from moodflow.operators.learn import expand_lexicon, text_features, train_classifier, usable_ratings
+from moodflow.operators.learn import (Classifier, expand_lexicon, pool_ratings, text_features,
+                                      train_classifier, usable_ratings)
 from moodflow.operators.replay import publish_to_files, replay_messages
 from moodflow.operators.store import WordCountStore
+from moodflow.plans import topic_jobs
 from moodflow.session import fresh_dir
 from moodflow.sources import archive
 from moodflow.sources.tables import read_balanced, read_table
+from moodflow.streaming import consumer, queries
 
 log = logging.getLogger(__name__)
 
@@ -37,19 +40,40 @@ def scorer_agreement(spark: SparkSession, d: str) -> DataFrame:
 
 
 def learned_sentiment_classifier(spark: SparkSession, d: str, model_dir: str | None = None) -> DataFrame:
-    """Train on human ratings, report held-out agreement, label every post line."""
-    clf = train_classifier(read_table(spark, d, "rated_posts"), _lexicon_df(spark, d))
-    log.info("held-out agreement over %d posts: model %.3f, lexicon %.3f",
-             clf.held_out_posts, clf.held_out_model or 0.0, clf.held_out_lexicon or 0.0)
+    """Learn from human ratings, save the model and its held-out report, label every post line."""
+    clf, report = train_classifier(pool_ratings(read_table(spark, d, "rated_posts")), _lexicon_df(spark, d))
+    log.info("held-out agreement: %s", report.first())
     path = model_dir or fresh_dir(spark, "classifier")
     clf.save(f"{path}/model")
-    spark.createDataFrame(
-        [(clf.held_out_posts, clf.held_out_model, clf.held_out_lexicon)],
-        "held_out_posts long, model_agreement double, lexicon_agreement double",
-    ).write.parquet(f"{path}/report")
+    report.write.parquet(f"{path}/report")
     return clf.predict(_posts(spark, d).select("line_id", "text")).select("line_id", "sentiment")
 
 
+def _train_on_all_ratings(spark: SparkSession, d: str) -> tuple[Classifier, DataFrame]:
+    ratings = pool_ratings(read_table(spark, d, "rated_posts"), read_table(spark, d, "past_ratings"))
+    return train_classifier(ratings, _lexicon_df(spark, d))
+
+
+def classifier_report(spark: SparkSession, d: str) -> DataFrame:
+    """How often the learned classifier and the lexicon scorer agree with people on held-out posts."""
+    return _train_on_all_ratings(spark, d)[1]
+
+
+def stream_learned_labels(spark: SparkSession, d: str, model_dir: str | None = None) -> DataFrame:
+    """Arriving posts labelled by a saved classifier.
+
+    ``model_dir`` names a saved classifier; without it one is learned from all
+    ratings and saved first. The stream only loads it.
+    """
+    target = fresh_dir(spark, "learned-labels")
+    if model_dir is None:
+        model_dir = f"{target}/model"
+        _train_on_all_ratings(spark, d)[0].save(model_dir)
+    job = queries.learned_labels_job(target, Classifier.load(spark, model_dir))
+    consumer.run_to_end(topic_jobs.message_stream(spark, d), job, f"{target}/_checkpoint")
+    return consumer.stored_output(spark, target, queries.LEARNED_LABELS).drop("run_id", "batch_id")
+
+
 def lexicon_expansion(spark: SparkSession, d: str) -> DataFrame:
     """The lexicon grown by propagating polarity through word neighbourhoods."""
     from moodflow.functions.text import words

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.operators import serving
+from moodflow.session import fresh_dir
 from moodflow.sources.counts import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, merge_history,
                                      merged_history, merged_table, valid_count)
 from moodflow.sources.tables import read_table
+from moodflow.sources.versions import publish_version, read_latest
 
 
 # Stored batch times: fixed-width UTC text, so text order is time order.
@@ -35,9 +37,15 @@ def count_history_merge(spark: SparkSession, d: str) -> DataFrame:
     return merged_history(spark, d)
 
 
-def live_dashboard_view(spark: SparkSession, d: str) -> DataFrame:
-    """Each label's 20 latest stored windows."""
-    return serving.latest_per_sentiment(_sentiment(spark, d), 20)
+def live_dashboard_view(spark: SparkSession, d: str, view_dir: str | None = None) -> DataFrame:
+    """Each label's 20 latest stored windows, published as a table that readers can query.
+
+    Each call publishes a new version under ``view_dir``. The consumer does the
+    same after each of its batches (``count_job(live_view=...)``).
+    """
+    view_dir = view_dir or fresh_dir(spark, "live-view")
+    publish_version(spark, view_dir, serving.latest_per_sentiment(_sentiment(spark, d), 20).write.parquet)
+    return read_latest(spark, view_dir)
 
 
 def word_history_lookup(spark: SparkSession, d: str, word: str = "good") -> DataFrame:

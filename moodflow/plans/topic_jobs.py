@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.records import parse_delimited
 from moodflow.functions.scoring import Lexicon
-from moodflow.session import fresh_dir
+from moodflow.operators.keywords import normalise_terms
+from moodflow.operators.replay import replay_messages, topic_messages
+from moodflow.session import fresh_dir, path_exists
 from moodflow.sources import archive
-from moodflow.sources.tables import balance, read_table
+from moodflow.sources.tables import balance, read_balanced, read_table
 from moodflow.sources.topic import (FLAT_TOPIC, POSTS_TOPIC, classify_messages, decode_payload,
                                     distinct_messages, message_table, message_table_stream,
                                     partition_stats, table_glob)
+from moodflow.sources.versions import VERSIONS, latest_path, publish_version
 from moodflow.streaming import consumer, queries
 
 
@@ -30,7 +33,8 @@ def _messages(spark: SparkSession, d: str) -> DataFrame:
     return balance(message_table(spark, d))
 
 
-def _stream(spark: SparkSession, d: str) -> DataFrame:
+def message_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The topic as a stream, a bounded number of files at a time."""
     return message_table_stream(spark, table_glob(d), FILES_PER_BATCH)
 
 
@@ -94,7 +98,7 @@ def _run_counts(spark: SparkSession, d: str, clock: str = "event", preview_rows:
     target = fresh_dir(spark, "consumer")
     job = consumer.count_job(target, _lexicon(spark, d), clock=clock, preview_rows=preview_rows,
                              stats=stats)
-    consumer.run_to_end(_stream(spark, d), job, f"{target}/_checkpoint")
+    consumer.run_to_end(message_stream(spark, d), job, f"{target}/_checkpoint")
     return target
 
 
@@ -150,7 +154,7 @@ def stream_count_freshness(spark: SparkSession, d: str) -> DataFrame:
 def sliding_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Label counts over one-minute windows sliding every ten seconds."""
     target = fresh_dir(spark, "sliding")
-    consumer.run_to_end(_stream(spark, d), queries.sliding_job(target, _lexicon(spark, d)),
+    consumer.run_to_end(message_stream(spark, d), queries.sliding_job(target, _lexicon(spark, d)),
                         f"{target}/_checkpoint")
     return queries.sliding_result(spark, target)
 
@@ -158,28 +162,28 @@ def sliding_sentiment(spark: SparkSession, d: str) -> DataFrame:
 def stream_top_tags_per_minute(spark: SparkSession, d: str) -> DataFrame:
     """The five most used hashtags in every arrival minute."""
     target = fresh_dir(spark, "minute-tags")
-    consumer.run_to_end(_stream(spark, d), queries.minute_tags_job(target), f"{target}/_checkpoint")
+    consumer.run_to_end(message_stream(spark, d), queries.minute_tags_job(target), f"{target}/_checkpoint")
     return queries.minute_tags_result(spark, target)
 
 
 def user_sessions(spark: SparkSession, d: str) -> DataFrame:
     """Per-account activity sessions split by 30 minutes of silence."""
     target = fresh_dir(spark, "sessions")
-    consumer.run_to_end(_stream(spark, d), queries.sessions_job(target), f"{target}/_checkpoint")
+    consumer.run_to_end(message_stream(spark, d), queries.sessions_job(target), f"{target}/_checkpoint")
     return queries.sessions_result(spark, target)
 
 
 def stream_post_dedup(spark: SparkSession, d: str) -> DataFrame:
     """Each post id passed through once, from its first delivery."""
     target = fresh_dir(spark, "post-dedup")
-    consumer.run_to_end(_stream(spark, d), queries.first_deliveries_job(target), f"{target}/_checkpoint")
+    consumer.run_to_end(message_stream(spark, d), queries.first_deliveries_job(target), f"{target}/_checkpoint")
     return consumer.stored_output(spark, target, queries.FIRST_DELIVERIES).drop("run_id", "batch_id")
 
 
 def watermarked_event_counts(spark: SparkSession, d: str) -> DataFrame:
     """Creation-time label counts emitted once the lateness watermark passes."""
     target = fresh_dir(spark, "watermarked")
-    stream = queries.watermarked_counts(_stream(spark, d), _lexicon(spark, d))
+    stream = queries.watermarked_counts(message_stream(spark, d), _lexicon(spark, d))
     q = (stream.writeStream.format("parquet").option("path", f"{target}/counts")
                .option("checkpointLocation", f"{target}/_checkpoint").outputMode("append")
                .trigger(availableNow=True).start())
@@ -188,3 +192,34 @@ def watermarked_event_counts(spark: SparkSession, d: str) -> DataFrame:
         f"{target}/counts")
 
 
+def campaign_alerts(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Each campaign's hours of live posts, and whether they turned clearly more negative.
+
+    Alerts are published under ``{target}/alerts``, each campaign and hour once.
+    """
+    target = target or fresh_dir(spark, "campaign-alerts")
+    terms = normalise_terms(read_table(spark, d, "track_terms"))
+    job = queries.campaign_hours_job(target, _lexicon(spark, d), terms)
+    consumer.run_to_end(message_stream(spark, d), job, f"{target}/_checkpoint")
+    hours = queries.campaign_hours_result(spark, target)
+    queries.publish_alerts(hours, f"{target}/alerts")
+    return hours
+
+
+def archive_replay_to_dashboard(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Replay the archive through the topic, count it as a stream and keep the live view current.
+
+    Everything lies under ``target``: ``topic``, the count tables, ``rejects``
+    and ``view``. Called again with the same ``target`` after a stop, it goes
+    on from the stream's checkpoint. Returns the counts over all windows.
+    """
+    target = target or fresh_dir(spark, "platform")
+    topic = f"{target}/topic"
+    if not path_exists(spark, f"{topic}/{VERSIONS}"):
+        lines = read_balanced(spark, d, "archive_lines")
+        publish_version(spark, topic, topic_messages(replay_messages(lines)).write.parquet)
+    job = consumer.count_job(target, _lexicon(spark, d), clock="arrival", live_view=f"{target}/view")
+    messages = message_table_stream(spark, latest_path(spark, topic), FILES_PER_BATCH)
+    consumer.run_to_end(messages, job, f"{target}/_checkpoint")
+    return (spark.read.parquet(f"{target}/{consumer.COUNTS}").groupBy("table_name", "term", "sentiment")
+                 .agg(F.sum("count").alias("count")))

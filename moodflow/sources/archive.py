@@ -62,7 +62,8 @@ def _is_integer(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant")).isin(*_INTEGER_TYPES)
 
 
-def _integer(v: Column, path: str) -> Column:
+def integer_field(v: Column, path: str) -> Column:
+    """The JSON integer at ``path`` of a document; null for anything else."""
     return F.when(_is_integer(v, path), F.try_variant_get(v, path, "bigint"))
 
 
@@ -116,14 +117,14 @@ def classify(df: DataFrame, value_col: str = "value", keep_doc: bool = False,
     v = F.col("_v")
     is_post = F.col("status") == POST
     fields = {
-        "post_id": _integer(v, "$.id"),
+        "post_id": integer_field(v, "$.id"),
         "text": F.try_variant_get(v, "$.text", "string"),
         "created_at": parse_utc(_string(v, "$.created_at")),
         "user_id": F.try_variant_get(v, "$.user.id_str", "string"),
         "location": F.try_variant_get(v, "$.user.location", "string"),
-        "followers_count": _integer(v, "$.user.followers_count"),
-        "favorite_count": _integer(v, "$.favorite_count"),
-        "retweet_count": _integer(v, "$.retweet_count"),
+        "followers_count": integer_field(v, "$.user.followers_count"),
+        "favorite_count": integer_field(v, "$.favorite_count"),
+        "retweet_count": integer_field(v, "$.retweet_count"),
     }
     out = staged.withColumns({k: F.when(is_post, c) for k, c in fields.items()})
     return out.withColumnRenamed("_v", "doc") if keep_doc else out.drop("_v")

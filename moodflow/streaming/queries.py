@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.scoring import Lexicon
 from moodflow.functions.text import hashtags
-from moodflow.functions.timebuckets import minute_start
+from moodflow.functions.timebuckets import hour_start, minute_start
 from moodflow.operators.enrich import enrich
+from moodflow.operators.keywords import match_campaigns
+from moodflow.operators.learn import Classifier
 from moodflow.operators.sessions import block_sessions, sessions_from_partials
 from moodflow.session import path_exists
 from moodflow.sources import archive
@@ -107,3 +109,54 @@ def watermarked_counts(messages: DataFrame, lex: Lexicon, lateness: str = "10 mi
     w = F.window("created_at", f"{seconds} seconds")
     return (labelled.groupBy(w.alias("w"), "sentiment").agg(F.count(F.lit(1)).alias("count"))
                     .select(F.col("w.end").alias("window_end"), "sentiment", "count"))
+
+
+LEARNED_LABELS = "learned_labels"
+
+
+def learned_labels_job(target: str, classifier: Classifier) -> StreamJob:
+    """Each post's label by a learned classifier."""
+    def build(posts: DataFrame, batch_id: int) -> DataFrame:
+        return classifier.predict(posts, key="message").select("kafka_partition", "msg_offset", "sentiment")
+    return StreamJob(target, {LEARNED_LABELS: build}, quarantine=False, fields=("text",))
+
+
+CAMPAIGN_HOURS = "campaign_hours"
+HOURS_BEFORE = 24
+MIN_POSTS = 5
+
+
+def campaign_hours_job(target: str, lex: Lexicon, terms: DataFrame) -> StreamJob:
+    """Posts and negative posts per campaign and arrival hour, per batch."""
+    def build(enriched: DataFrame, batch_id: int) -> DataFrame:
+        matches = match_campaigns(enriched, terms, "message", carry=("msg_ts", "sentiment"))
+        return (matches.groupBy("campaign", hour_start(F.col("msg_ts")).alias("hour_start"))
+                       .agg(F.count(F.lit(1)).alias("posts"),
+                            F.count_if(F.col("sentiment") == "negative").alias("negative")))
+    return StreamJob(target, {CAMPAIGN_HOURS: build}, enriched_batch(lex), quarantine=False, fields=("text",))
+
+
+def campaign_hours_result(spark: SparkSession, target: str) -> DataFrame:
+    """Each campaign's hours against the 24 hours before, and whether they call for an alert.
+
+    An hour does when it has at least 5 posts and its share of negative ones is
+    at least 1.5 times theirs, compared in whole numbers.
+    """
+    hours = (stored_output(spark, target, CAMPAIGN_HOURS).groupBy("campaign", "hour_start")
+             .agg(F.sum("posts").alias("posts"), F.sum("negative").alias("negative")))
+    before = (Window.partitionBy("campaign").orderBy(F.expr("unix_seconds(hour_start) div 3600"))
+                    .rangeBetween(-HOURS_BEFORE, -1))
+    based = hours.withColumns({f"base_{name}": F.coalesce(F.sum(name).over(before), F.lit(0))
+                               for name in ("posts", "negative")})
+    more_negative = 2 * F.col("negative") * F.col("base_posts") >= 3 * F.col("base_negative") * F.col("posts")
+    return based.select("campaign", "hour_start", "posts", "negative", "base_posts", "base_negative",
+                        ((F.col("posts") >= MIN_POSTS) & (F.col("negative") > 0)
+                         & (F.col("base_posts") > 0) & more_negative).alias("alert"))
+
+
+def publish_alerts(hours: DataFrame, path: str) -> None:
+    """Append the alerts that ``path`` does not hold yet."""
+    spark, alerts = hours.sparkSession, hours.where("alert").drop("alert")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        alerts = alerts.join(spark.read.parquet(path), ["campaign", "hour_start"], "left_anti")
+    alerts.write.mode("append").parquet(path)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodflow.operators.graph import connected_components
+from moodflow.operators.learn import Classifier, pool_ratings, post_labels
 from moodflow.operators.store import WordCountStore
 from moodflow.plans import model_jobs, serving_jobs
+from moodflow.sources.topic import classify_messages, distinct_messages, message_table
 from tests.conftest import assert_same_rows
 
 
@@ -108,12 +110,31 @@ def test_classifier_labels_every_post_consistently(spark, small):
 
 
 def test_classifier_held_out_quality(spark, data_root):
-    from moodflow.operators.learn import train_classifier
-    tables = f"{data_root}/sf0.1"
-    clf = train_classifier(spark.read.parquet(f"{tables}/rated_posts.parquet"),
-                           spark.read.parquet(f"{tables}/lexicon.parquet"))
-    assert clf.held_out_posts > 50
-    assert clf.held_out_model >= 0.5 and clf.held_out_model >= clf.held_out_lexicon
+    report = model_jobs.classifier_report(spark, f"{data_root}/sf0.1").first()
+    assert report.held_out_posts > 50
+    assert report.classifier_agreement >= max(0.5, report.lexicon_agreement)
+
+
+def test_post_labels_skip_ties_and_take_the_first_text(spark):
+    # made-up ratings
+    schema = "rating_id long, post_id long, text string, rating string"
+    new = spark.createDataFrame([(5, 1, "new text", " Positive "), (6, 2, "tied", "negative"),
+                                 (7, 3, "unusable", "great"), (8, 4, "x", None)], schema)
+    old = spark.createDataFrame([(1, 1, "old text", "positive"), (2, 1, "old text", "neutral"),
+                                 (3, 2, "tied", "neutral")], schema)
+    got = [tuple(r) for r in post_labels(pool_ratings(new, old)).collect()]
+    assert got == [(1, "new text", "positive")]
+
+
+def test_a_saved_classifier_labels_a_stream_alike(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model_jobs.learned_sentiment_classifier(spark, tiny, folder)
+    labels = model_jobs.stream_learned_labels(spark, tiny, f"{folder}/model").collect()
+    posts = distinct_messages(message_table(spark, tiny).where("topic = 'posts'"))
+    posts = classify_messages(posts).where("status = 'post'").select("kafka_partition", "msg_offset", "text")
+    outside = Classifier.load(spark, f"{folder}/model").predict(posts, key="msg_offset").drop("text")
+    assert len(labels) > 50
+    assert_same_rows(labels, outside.collect())
 
 
 def test_lexicon_expansion_grows_from_seeds(spark, small):

@@ -14,6 +14,7 @@ import pytest
 from moodflow.functions.scoring import Lexicon
 from moodflow.plans import topic_jobs
 from moodflow.sources.topic import message_table_stream
+from moodflow.sources.versions import read_latest
 from moodflow.streaming import consumer, queries
 from tests import brute
 from tests.conftest import assert_same_rows
@@ -216,7 +217,7 @@ def test_live_view_snapshot_follows_batches(spark, small, topic_posts):
     want = latest_per_sentiment(
         spark.createDataFrame(label_counts(topic_posts), "window_end timestamp, sentiment string, count long"),
         20).collect()
-    assert_same_rows(consumer.read_live_view(spark, view).collect(), want)
+    assert_same_rows(read_latest(spark, view).collect(), want)
 
 
 def test_batch_freshness_stats(spark, small, topic_posts):
