@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from moodflow.plans import archive_jobs, model_jobs, serving_jobs, topic_jobs
+from moodflow.plans import archive_jobs, model_jobs, serving_jobs, topic_jobs, upkeep_jobs
 from moodflow.session import build_session
 
-MODULES = (archive_jobs, topic_jobs, serving_jobs, model_jobs)
+MODULES = (archive_jobs, topic_jobs, serving_jobs, upkeep_jobs, model_jobs)
 
 
 def find_job(name: str):
