@@ -9,28 +9,28 @@ when it has one: the value is multiplied by -1 if ``b`` is a negator, else by
 'positive' above zero, 'neutral' at exactly zero, else 'negative'. Sums are
 integers, so the zero test does not depend on summation order.
 
-Two physical strategies share these rules:
-
-* ``inline``: the resolved lexicon (a bounded dimension table) becomes map
-  literals evaluated row-locally inside the projection; no shuffle or join.
-* ``join``: for lexicons past ``MAX_INLINE_TERMS`` the polarity terms are
-  joined to the exploded words (AQE picks broadcast or shuffle by size) and
-  the hit values are summed back per post. Intensifiers and negators, which
-  are few, stay inline.
+What the lexicon says about each word comes from one of two places:
+
+* a lexicon of up to ``MAX_INLINE_TERMS`` terms becomes a hash table inside the
+  plan, read row by row; no shuffle or join;
+* a larger one is joined to the posts' words (AQE picks broadcast or shuffle by
+  size), and what it says is gathered again per post.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import trim_space
 
-# Largest lexicon that is inlined into the plan as map literals. Map lookups
-# are linear scans, so past this size the join strategy is cheaper.
-MAX_INLINE_TERMS = 5000
-# Intensifier and negator lists are always inlined; refuse absurd sizes.
-MAX_MODIFIER_TERMS = 5000
+# Largest lexicon that is written into the plan, which every task receives.
+MAX_INLINE_TERMS = 50_000
+# What the lexicon says about a word; a term is of one kind, the other fields are null.
+INFO = "struct<weight:int,pct:int,neg:boolean>"
 
 POLARITY, INTENSIFIER, NEGATOR = "polarity", "intensifier", "negator"
 
@@ -58,81 +58,50 @@ def resolve_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 class Lexicon:
-    """A resolved lexicon, held as bounded driver-side maps for inlining.
+    """A resolved lexicon, held for scoring.
 
-    ``Lexicon.load`` collects a resolved lexicon only after checking its size;
-    polarity terms beyond ``MAX_INLINE_TERMS`` are kept as a DataFrame and
-    scored with the join strategy instead.
+    Up to ``MAX_INLINE_TERMS`` terms are held on the driver by kind; a larger
+    lexicon stays a DataFrame, ``entries``, with the columns of ``resolve_lexicon``.
     """
 
-    def __init__(self, polarity: dict[str, int] | None, intensifiers: dict[str, int],
-                 negators: list[str], polarity_df: DataFrame | None = None):
+    def __init__(self, polarity: dict[str, int], intensifiers: dict[str, int],
+                 negators: list[str], entries: DataFrame | None = None):
         self.polarity = polarity
         self.intensifiers = intensifiers
         self.negators = negators
-        self.polarity_df = polarity_df
+        self.entries = entries
 
     @property
     def inline(self) -> bool:
-        return self.polarity is not None
-
-    @classmethod
-    def from_entries(cls, entries: list[tuple[str, str, int | None]]) -> "Lexicon":
-        pol = {t: int(w) for t, k, w in entries if k == POLARITY and w is not None}
-        ints = {t: int(w) for t, k, w in entries if k == INTENSIFIER and w is not None}
-        negs = sorted(t for t, k, _ in entries if k == NEGATOR)
-        return cls(pol, ints, negs)
+        return self.entries is None
 
     @classmethod
     def load(cls, lexicon: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> "Lexicon":
-        """Resolve ``lexicon`` and hold it for scoring, after a size check.
-
-        One bounded collect brings at most ``max_inline + MAX_MODIFIER_TERMS + 1``
-        resolved entries to the driver; a larger lexicon keeps its polarity
-        terms as a DataFrame (join strategy) and collects only the modifiers.
-        """
+        """Resolve ``lexicon``; at most ``max_inline + 1`` terms come to the driver."""
         resolved = resolve_lexicon(lexicon)
-        bound = max_inline + MAX_MODIFIER_TERMS
-        rows = resolved.limit(bound + 1).collect()
-        entries = [(r.term, r.kind, r.weight) for r in rows]
-        n_pol = sum(1 for _, k, _ in entries if k == POLARITY)
-        if len(rows) <= bound and n_pol <= max_inline:
-            lex = cls.from_entries(entries)
-            if len(lex.intensifiers) + len(lex.negators) > MAX_MODIFIER_TERMS:
-                raise ValueError(f"more than {MAX_MODIFIER_TERMS} intensifier and negator terms")
-            return lex
-        modifiers = resolved.where(F.col("kind") != POLARITY).limit(MAX_MODIFIER_TERMS + 1).collect()
-        if len(modifiers) > MAX_MODIFIER_TERMS:
-            raise ValueError(f"more than {MAX_MODIFIER_TERMS} intensifier and negator terms")
-        base = cls.from_entries([(r.term, r.kind, r.weight) for r in modifiers])
-        polarity_df = resolved.where(F.col("kind") == POLARITY).select("term", "weight")
-        return cls(None, base.intensifiers, base.negators, polarity_df)
-
-
-def _map_literal(d: dict, value_type: str) -> Column:
-    if not d:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    keys = sorted(d)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(d[k]) for k in keys]).cast(f"array<{value_type}>"))
-
-
-def _bucketed_lookup(d: dict[str, int]):
-    """A lookup function over a map literal split by first character.
-
-    Spark searches a map literal linearly, so a word is first routed to the
-    small map of its first character: about (keys / letters) comparisons per
-    word instead of (keys / 2).
+        rows = resolved.limit(max_inline + 1).collect()
+        if len(rows) > max_inline:
+            return cls({}, {}, [], resolved)
+        return cls({r.term: r.weight for r in rows if r.kind == POLARITY},
+                   {r.term: r.weight for r in rows if r.kind == INTENSIFIER},
+                   sorted(r.term for r in rows if r.kind == NEGATOR))
+
+
+def _hash_table(lex: Lexicon) -> tuple[Column, int]:
+    """An array of small maps, term to ``INFO``, and its length; a term's checksum is its place.
+
+    Spark searches a map from end to end, so each holds about one term. The
+    table is one JSON literal, which the optimizer parses once.
     """
-    buckets: dict[str, dict[str, int]] = {}
-    for k, v in d.items():
-        buckets.setdefault(k[:1], {})[k] = v
-    if not buckets:
-        return lambda w: F.lit(None).cast("int")
-    outer = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in sorted(buckets)]),
-        F.array(*[_map_literal(buckets[k], "int") for k in sorted(buckets)]))
-    return lambda w: F.try_element_at(F.try_element_at(outer, F.substring(w, 1, 1)), w)
+    terms: dict[str, dict] = {}
+    for field, values in (("weight", lex.polarity), ("pct", lex.intensifiers),
+                          ("neg", dict.fromkeys(lex.negators, True))):
+        for term, value in values.items():
+            terms.setdefault(term, {})[field] = value
+    places: list[dict] = [{} for _ in range(max(1, len(terms)))]
+    for term, info in terms.items():
+        places[zlib.crc32(term.encode()) % len(places)][term] = info
+    return F.from_json(F.lit(json.dumps(places)), f"array<map<string,{INFO}>>"), len(places)
 
 
 def _hit_value(info: Column, i: Column) -> Column:
@@ -159,77 +128,58 @@ def polarity_of(total: Column, hits: Column) -> Column:
     return F.when(hits > 0, total / (F.lit(20000.0) * hits)).otherwise(F.lit(0.0))
 
 
-def word_info(word_array: Column, lex: Lexicon, with_polarity: bool = True) -> Column:
-    """Per word: lexicon weight (polarity terms), intensifier pct and negator flag."""
-    pol = _bucketed_lookup(lex.polarity or {}) if with_polarity else None
-    intens = _map_literal(lex.intensifiers, "int")
-    negs = F.array(*[F.lit(t) for t in lex.negators]).cast("array<string>")
-
-    def one(w: Column) -> Column:
-        lw = F.lower(w)
-        weight = pol(lw) if pol else F.lit(None).cast("int")
-        return F.struct(weight.alias("weight"), F.try_element_at(intens, lw).alias("pct"),
-                        F.array_contains(negs, lw).alias("neg"))
-    return F.transform(word_array, one)
+def word_info(words: Column, lex: Lexicon) -> Column:
+    """What an inline lexicon says about each word; null for words it does not hold."""
+    table, size = _hash_table(lex)
 
+    def one(word: Column) -> Column:
+        place = (F.crc32(word.cast("binary")) % size).cast("int")
+        return F.try_element_at(F.get(table, place), word)
+    return F.transform(F.transform(words, F.lower), one)
 
-def _with_score(df: DataFrame, words_col: str, lex: Lexicon) -> DataFrame:
-    """Row-local (inline) scoring: adds ``_hits`` and ``_total``.
 
-    The per-word lexicon info and the hit values are materialised as columns
-    one step at a time, so each word is looked up once and every later
-    expression reads the arrays instead of recomputing them.
-    """
-    staged = df.withColumn("_info", word_info(F.col(words_col), lex))
-    staged = staged.withColumn("_vals", F.transform("_info", lambda x, i: _hit_value(F.col("_info"), i)))
-    return staged.withColumns({
-        "_hits": F.size(F.filter("_vals", lambda v: v.isNotNull())).cast("int"),
-        "_total": F.aggregate("_vals", F.lit(0).cast("long"),
-                              lambda acc, v: acc + F.coalesce(v, F.lit(0))),
-    }).drop("_info", "_vals")
+def _with_joined_info(df: DataFrame, lex: Lexicon, words_col: str, key: str) -> DataFrame:
+    """``df`` with ``_info``, as ``word_info`` gives it, from a join with the lexicon."""
+    entries = lex.entries.select(
+        F.col("term").alias("_word"),
+        F.struct(F.when(F.col("kind") == POLARITY, F.col("weight")).alias("weight"),
+                 F.when(F.col("kind") == INTENSIFIER, F.col("weight")).alias("pct"),
+                 F.when(F.col("kind") == NEGATOR, True).alias("neg")).alias("_said"))
+    placed = df.select(F.col(key).alias("_key"),
+                       F.posexplode(F.transform(words_col, F.lower)).alias("_at", "_word"))
+    # Only the words that the lexicon holds go back to their post.
+    found = (placed.join(entries, "_word").groupBy("_key")
+                   .agg(F.map_from_entries(F.collect_list(F.struct("_at", "_said"))).alias("_found")))
+    return (df.join(found, df[key] == found["_key"], "left")
+              .withColumn("_info", F.transform(words_col, lambda _, at: F.try_element_at("_found", at)))
+              .drop("_key", "_found"))
 
 
 def score(df: DataFrame, lex: Lexicon, words_col: str = "words", key: str = "line_id") -> DataFrame:
     """Add ``hits INT, score_sum BIGINT, polarity DOUBLE, sentiment STRING``.
 
     ``score_sum`` is the integer sum of hit values (polarity's numerator).
-    ``key`` must identify rows uniquely; it is only used by the join strategy.
+    ``key`` must identify rows uniquely; only a lexicon too large to inline
+    needs it. Such a lexicon scores micro-batches, but not a streaming DataFrame.
     """
     if lex.inline:
-        scored = _with_score(df, words_col, lex)
+        staged = df.withColumn("_info", word_info(F.col(words_col), lex))
     elif df.isStreaming:
-        raise ValueError("streams need a lexicon small enough to inline "
-                         f"(at most {MAX_INLINE_TERMS} polarity terms)")
+        raise ValueError("a streaming DataFrame needs a lexicon small enough to inline "
+                         f"(at most {MAX_INLINE_TERMS} terms); score its micro-batches instead")
     else:
-        scored = _score_by_join(df, lex, words_col, key)
-    out = scored.withColumns({
-        "hits": F.col("_hits"),
-        "polarity": polarity_of(F.col("_total"), F.col("_hits")),
-        "sentiment": label(F.col("_total")),
-    }).withColumnRenamed("_total", "score_sum").drop("_hits")
-    return out
-
-
-def _score_by_join(df: DataFrame, lex: Lexicon, words_col: str, key: str) -> DataFrame:
-    """Join strategy: polarity terms joined to exploded words, sums joined back.
-
-    Only hits leave the row (words that match a polarity term); their
-    values are summed per post and joined back with a left join.
-    """
-    info = word_info(F.col(words_col), lex, with_polarity=False)
-    exploded = (df.select(F.col(key).alias("_k"), F.transform(F.col(words_col), lambda w: F.lower(w))
-                          .alias("_lw"), info.alias("_info"))
-                  .select("_k", "_info", F.posexplode("_lw").alias("_i", "_w")))
-    hits = exploded.join(lex.polarity_df.withColumnRenamed("term", "_w"), "_w")
-    filled = hits.withColumn("_info", F.transform(
-        "_info", lambda x, j: F.when(j == F.col("_i"), x.withField("weight", F.col("weight")))
-                               .otherwise(x)))
-    values = filled.select("_k", _hit_value(F.col("_info"), F.col("_i")).alias("_v"))
-    per_post = values.groupBy("_k").agg(F.count(F.lit(1)).cast("int").alias("_hits"),
-                                        F.sum("_v").alias("_total"))
-    return (df.join(per_post, df[key] == per_post["_k"], "left").drop("_k")
-              .withColumns({"_hits": F.coalesce("_hits", F.lit(0)),
-                            "_total": F.coalesce("_total", F.lit(0).cast("long"))}))
+        staged = _with_joined_info(df, lex, words_col, key)
+    # One step at a time, so that each word is looked up once and every later
+    # expression reads the arrays.
+    staged = staged.withColumn("_vals", F.transform("_info", lambda x, i: _hit_value(F.col("_info"), i)))
+    return staged.withColumns({
+        "hits": F.size(F.filter("_vals", lambda v: v.isNotNull())).cast("int"),
+        "score_sum": F.aggregate("_vals", F.lit(0).cast("long"),
+                                 lambda acc, v: acc + F.coalesce(v, F.lit(0))),
+    }).drop("_info", "_vals").withColumns({
+        "polarity": polarity_of(F.col("score_sum"), F.col("hits")),
+        "sentiment": label(F.col("score_sum")),
+    })
 
 
 __all__ = ["resolve_lexicon", "Lexicon", "score", "word_info", "label", "polarity_of"]

@@ -114,6 +114,18 @@ def test_join_strategy_matches_inline(spark, small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_lexicon_with_many_terms_of_every_kind(spark):
+    rows = [(i, f"{kind[0]}{i}", kind, weight) for kind, weight in
+            (("polarity", 50), ("intensifier", 200), ("negator", None)) for i in range(7000)]
+    rows.append((7000, "\u0130stanbul's \"best\"", "polarity", 10))
+    entries = spark.createDataFrame(rows, "lexicon_id long, term string, kind string, weight int")
+    texts = ["p6999", "i6999 p0", "n6999 i1 p1", "n0 p5 p5", "other i5", ""]
+    df = _text_frame(spark, texts).withColumn("words", words(F.col("text")))
+    for lex in (Lexicon.load(entries), Lexicon.load(entries, max_inline=100)):
+        got = score(df, lex).orderBy("line_id").select("hits", "score_sum").collect()
+        assert [tuple(r) for r in got] == [(1, 10000), (1, 20000), (1, -10000), (2, 5000 * -1 + 10000), (0, 0), (0, 0)]
+
+
 def test_lexicon_resolution_rules(spark):
     rows = [(1, " Good", "polarity", 50), (2, "good ", "polarity", 60), (3, "BAD", "polarity", -60),
             (4, "bad", "polarity", None), (5, "Not", "negator", None), (6, "very", "intensifier", 130),
