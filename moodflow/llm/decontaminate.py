@@ -6,6 +6,10 @@ Templates are compared by windows of five words through a hash join. Where
 windows of an item and a document line up, the replaced words are compared:
 if each value of the item always corresponds to the same value in the
 document, and the reverse, the passage is the item with other parameters.
+
+Capitals tell names only where a text uses them so. Each window therefore has a
+second template, its lower-cased words with nothing replaced, by which items are
+also found in text that is all capitals or all lower case.
 """
 
 from __future__ import annotations
@@ -28,12 +32,13 @@ UNITS = ["percent", "mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min
 
 
 def template_windows(texts: DataFrame, key: str, among: list[int] | None = None) -> DataFrame:
-    """``key, at, template, words, slots`` for every window of every text.
+    """``key, at, template, literal, words, slots`` for every window of every text.
 
-    ``template`` is a hash of the window's template, ``words`` holds hashes of
-    its words as written (but for case) and ``slots`` says which of them the
-    template replaces. Texts with fewer words than a window have none. With
-    ``among`` only windows with these templates are returned.
+    ``template`` is a hash of the window's template, ``literal`` of the one with
+    nothing replaced. ``words`` holds hashes of its words as written (but for
+    case) and ``slots`` says which of them ``template`` replaces. Texts with
+    fewer words than a window have none. With ``among`` only windows with one of
+    these templates are returned.
     """
     plain = F.trim(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))
 
@@ -46,18 +51,29 @@ def template_windows(texts: DataFrame, key: str, among: list[int] | None = None)
 
     parts = (texts.select(key, plain.alias("plain"))
                   .select(key, F.split("plain", " ").alias("written"), F.split(F.lower("plain"), " ").alias("lower"))
-                  .select(key, F.col("lower").alias("words"), F.transform("lower", sign).alias("signs")))
-    template = f"xxhash64({', '.join(f'get(signs, i + {k})' for k in range(WINDOW))})"
+                  .select(key, F.col("lower").alias("words"), F.transform("lower", sign).alias("signs"),
+                          F.transform("lower", lambda word: F.xxhash64(word)).alias("plain_signs")))
+    template, literal = (f"xxhash64({', '.join(f'get({signs}, i + {k})' for k in range(WINDOW))})"
+                         for signs in ("signs", "plain_signs"))
     places = f"sequence(0, size(words) - {WINDOW})"
     if among is not None:
-        places = f"filter({places}, i -> {template} IN ({', '.join(map(str, among)) or 'NULL'}))"
-    window = (f"named_struct('at', i, 'template', {template}, "
+        wanted = f"IN ({', '.join(map(str, among)) or 'NULL'})"
+        places = f"filter({places}, i -> {template} {wanted} OR {literal} {wanted})"
+    window = (f"named_struct('at', i, 'template', {template}, 'literal', {literal}, "
               f"'words', transform(slice(words, i + 1, {WINDOW}), w -> hash(w)), "
               f"'slots', transform(slice(signs, i + 1, {WINDOW}), s -> s BETWEEN {NUMBER} AND {NAME}))")
     return parts.select(key, F.expr(
         f"inline(if(size(words) >= {WINDOW}, transform({places}, i -> {window}), array()))"))
 
 
+def _by_template(windows: DataFrame) -> DataFrame:
+    """Each window once for each of its templates, which are the same if it has no slots."""
+    nothing = F.transform("slots", lambda _: F.lit(False))
+    both = F.array(F.struct("template", "slots"), F.struct(F.col("literal").alias("template"), nothing.alias("slots")))
+    return windows.select(*[c for c in windows.columns if c not in ("template", "literal", "slots")],
+                          F.inline(F.array_distinct(both)))
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, coverage, exact`` for each document that holds an item.
 
@@ -69,12 +85,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spoken = F.size(F.filter("slots", lambda s: ~s)) >= MIN_LITERALS
     items = template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id").where(spoken)
-    items = items.select("item_id", F.col("at").alias("item_at"), "template", "slots",
+    items = _by_template(items).select("item_id", F.col("at").alias("item_at"), "template", "slots",
                          F.col("words").alias("item_words"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     templates = [r[0] for r in items.select("template").distinct().limit(MAX_SENT + 1).collect()]
     among = templates if len(templates) <= MAX_SENT else None
-    found = template_windows(docs, "doc_id", among).drop("slots").join(items, "template")
+    found = _by_template(template_windows(docs, "doc_id", among)).drop("slots").join(items, "template")
     values = F.filter(F.arrays_zip("slots", F.col("item_words").alias("item"), F.col("words").alias("doc")),
                       lambda v: v["slots"])
     # What lines up at one distance is one passage: no longer than the item.

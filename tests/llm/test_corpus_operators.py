@@ -119,6 +119,14 @@ def test_reparameterised_items_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_benchmark_items_in_text_of_one_case(spark):
+    item = "Anna buys 12 apples in Lisbon and gives 5 of them to her brother Paul before they walk home"
+    texts = [item.upper(), "say " + item.lower(), item.upper().replace("APPLES", "PEARS").replace("WALK", "RUN")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.select("doc_id", "item_id", "exact").collect()) == [(0, 7, True), (1, 7, True)]
+
+
 def test_mixing_keeps_weights_and_every_document(spark):
     docs = spark.createDataFrame([(i, "a b c d", "en", "big" if i < 800 else "small", None) for i in range(900)], DOCS)
     order = mixing.mix(spark, docs, max_repeats=2.0)
