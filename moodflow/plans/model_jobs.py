@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions.scoring import Lexicon
+from moodflow.functions.scoring import Lexicon, resolve_lexicon
 from moodflow.operators import approx
 from moodflow.operators.enrich import distinct_posts, enrich, word_occurrences
 from moodflow.operators.learn import (Classifier, expand_lexicon, pool_ratings, text_features,
                                       train_classifier, usable_ratings)
 from moodflow.operators.replay import publish_to_files, replay_messages
 from moodflow.operators.store import WordCountStore
+from moodflow.operators.subjects import subjects
 from moodflow.plans import topic_jobs
 from moodflow.session import fresh_dir
 from moodflow.sources import archive
@@ -118,3 +119,12 @@ def archive_to_topic(spark: SparkSession, d: str, topic_dir: str | None = None)
     published = publish_to_files(messages, path)
     log.info("published %d lines to %s", published, path)
     return spark.read.parquet(path).select("line_id", "value")
+
+
+def discussion_topics(spark: SparkSession, d: str) -> DataFrame:
+    """What distinct posts talk about, in ten topics, and the sentiment of each."""
+    lexicon, path = _lexicon_df(spark, d), fresh_dir(spark, "subjects")
+    posts = enrich(_posts(spark, d).select("line_id", "post_id", "text"), Lexicon.load(lexicon))
+    # The topic model reads its posts many times: parse and label them once.
+    distinct_posts(posts.select("line_id", "post_id", "words", "sentiment")).write.parquet(path)
+    return subjects(spark.read.parquet(path), resolve_lexicon(lexicon))

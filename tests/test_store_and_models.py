@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodflow.operators.graph import connected_components
 from moodflow.operators.learn import Classifier, pool_ratings, post_labels
 from moodflow.operators.store import WordCountStore
+from moodflow.operators.subjects import subjects
 from moodflow.plans import model_jobs, serving_jobs
 from moodflow.sources.topic import classify_messages, distinct_messages, message_table
 from tests.conftest import assert_same_rows
@@ -137,6 +138,20 @@ def test_a_saved_classifier_labels_a_stream_alike(spark, tiny):
     assert_same_rows(labels, outside.collect())
 
 
+def test_subjects_are_told_apart(spark):
+    about = [["river", "bridge", "harbour", "boats"], ["engine", "wheels", "garage", "brakes"]]
+    rows = [(about[i % 2][i // 2 % 4:] + about[i % 2][:2] + ["lovely"], ("positive", "negative")[i % 2])
+            for i in range(200)] + [(["so"], "neutral"), ([], "neutral")]
+    rows += [([f"filler{i}"], "neutral") for i in range(4000)]
+    posts = spark.createDataFrame(rows, "words array<string>, sentiment string")
+    opinions = spark.createDataFrame([("lovely",)], "term string")
+    found = {r.topic: r for r in subjects(posts, opinions, topics=2).collect()}
+    assert found[None].posts == 4002 and found[None].terms is None
+    assert sorted((sorted(r.terms[:4]), r.posts, r.net) for t, r in found.items() if t) == [
+        (sorted(about[0]), 100, 1.0), (sorted(about[1]), 100, -1.0)]
+    assert subjects(posts.limit(0), opinions).count() == 0
+
+
 def test_lexicon_expansion_grows_from_seeds(spark, small):
     grown = model_jobs.lexicon_expansion(spark, small)
     seeds = grown.where("round = 0").count()
