@@ -1,16 +1,22 @@
-"""License notices in documents, found by conditional compression.
+"""License notices and whole license texts in documents, found by conditional compression.
 
 A block of text that repeats a license notice compresses far better when the
-notice is given to the compressor as a dictionary. Blocks that mention
-licensing are compressed with each notice in turn, the notices are ranked by
-how much they save, and the best are confirmed by comparing the wording.
+notice is given to the compressor as a dictionary. Around every word that tells
+of licensing, or every phrase of a long license text, a block of the notice's
+length is cut, across line breaks, and lined up with the notice word by word.
+What has enough of its words and saves enough of its size is that notice. Where
+notices share their words, as versions of one license do, the best is kept.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from importlib.resources import files
 
 import pandas as pd
 import zstandard
@@ -38,69 +44,143 @@ NOTICES = {
     "CC0-1.0": "Released into the public domain under CC0 1.0.",
     "proprietary": "All rights reserved.",
 }
-CUES = re.compile(r"licen[sc]e|permission is|redistribution|public domain|rights reserved|\bcc0\b")
-CUES_SQL = r"(?i)licen[sc]e|permission is|redistribution|public domain|rights reserved|cc0"
+# Names that tell one license from another: a notice is not repeated without its own.
+NAMES = frozenset("mit apache lesser affero mozilla by by-sa by-nc cc0".split())
+CUES = re.compile(r"licen[sc]e|^permission$|^redistribution|^domain$|^reserved$|cc0")
+CUES_SQL = r"(?i)licen[sc]e|permission\W+(is|to)\b|redistribution|public\W+domain|rights\W+reserved|cc0"
 MIN_SAVED = 0.3
 MIN_SAME = 0.8
-# Notices compared word by word, in order of what they save.
-RANKED = 3
+# Notices of more words are looked for by all their phrases, not by cues alone.
+LONG = 60
+PHRASE = 3
+# Share of a long notice's phrases that a block has at least. With every fifth
+# word changed, two phrases in five are left.
+MIN_PHRASES = 0.3
+WORD = re.compile(r"[\w.-]*\w")
 SCHEMA = "doc_id long, license string, begin int, end int, saved double, same double, changes array<string>"
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[\w.-]*\w", text.lower())
+def known_notices() -> dict[str, str]:
+    """``NOTICES`` and the full license texts, the latter as ``<name>-text``."""
+    texts = (f for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return NOTICES | {f"{f.name.removesuffix('.txt')}-text": f.read_text("utf-8") for f in texts}
+
+
+def _anchors(words: list[str], long: bool) -> Iterator[tuple[int, object]]:
+    """Places by which a text and a notice are lined up: phrases, or words that tell of licensing."""
+    if long:
+        yield from enumerate(zip(*(words[k:] for k in range(PHRASE))))
+    else:
+        yield from ((i, found[0].replace("licence", "license")) for i, word in enumerate(words)
+                    if (found := CUES.search(word)))
+
+
+@dataclass
+class Match:
+    """A notice found: where its words are, size saved, words in common, changed wording."""
+
+    name: str
+    at: list[int]
+    saved: float
+    same: float
+    changes: list[str]
+
+
+class Notice:
+    """A notice's words, its anchors and a compressor primed with it."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, WORD.findall(text.lower())
+        self.long = len(self.words) > LONG
+        self.distinct = set(self.words)
+        self.names = set() if self.long else NAMES & self.distinct
+        self.slack = max(8, len(self.words) // 5)
+        self.anchors = defaultdict(list)
+        for i, anchor in _anchors(self.words, self.long):
+            self.anchors[anchor].append(i)
+        self.primed = zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=(
+            zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+
+    def find(self, words: list[str], anchors: list[tuple[int, object]],
+             plain: zstandard.ZstdCompressor) -> Iterator[Match]:
+        """The notice wherever a text repeats it, perhaps more than once for the same place."""
+        n = len(self.words)
+        hits = [(i, self.anchors[a]) for i, a in anchors if a in self.anchors]
+        places, after = [i for i, _ in hits], 0
+        for i, own in hits:
+            # A phrase that a long notice has more than once does not tell where it begins.
+            if i < after or self.long and len(own) > 1:
+                continue
+            for p in own:
+                begin, end = max(0, i - p - self.slack), i - p + n + self.slack
+                if self.long and bisect_left(places, end) - bisect_left(places, begin) < MIN_PHRASES * n:
+                    continue
+                if match := self.match(words[begin:end], begin, plain):
+                    yield match
+                if self.long:
+                    # Other phrases of the same copy lead to about the same block.
+                    after = match.at[-1] if match else i + n // 10
+
+    def match(self, words: list[str], begin: int, plain: zstandard.ZstdCompressor) -> Match | None:
+        """The notice in a block whose first word is number ``begin`` of the text."""
+        notice, there = self.words, self.distinct.intersection(words)
+        if len(notice) - len(self.distinct) + len(there) < MIN_SAME * len(notice) or self.names - there:
+            return None
+        steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
+        # Words before and after the notice are not its wording.
+        inner = [s for s in steps if not (s[0] == "insert" and s[1] in (0, len(notice)))]
+        at = [k for tag, _, _, c, d in inner if tag == "equal" for k in range(c, d)]
+        same = len(at) / len(notice)
+        if same < MIN_SAME:
+            return None
+        block = " ".join(words[at[0]:at[-1] + 1]).encode("utf-8", "replace")
+        saved = 1 - len(self.primed.compress(block)) / len(plain.compress(block))
+        changes = [f"{' '.join(notice[a:b])} -> {' '.join(words[c:d])}" for tag, a, b, c, d in inner if tag != "equal"]
+        return Match(self.name, [begin + k for k in at], saved, same, changes) if saved >= MIN_SAVED else None
 
 
 class Scanner:
-    """Compressors primed with each of the notices."""
+    """Finds all of the given notices in texts."""
 
     def __init__(self, notices: dict[str, str]):
-        self.words = {name: _words(text) for name, text in notices.items()}
+        self.notices = [Notice(name, text) for name, text in notices.items()]
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.primed = {name: zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=(
-            zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in notices.items()}
-
-    def match(self, block: str) -> tuple[str, float, float, list[str]] | None:
-        """The notice a block repeats: name, size saved, words in common, changed wording."""
-        data, words = block.encode("utf-8", "replace"), _words(block)
-        alone = len(self.plain.compress(data))
-        saved = {name: 1 - len(c.compress(data)) / alone for name, c in self.primed.items()}
-        ranked = sorted((name for name in saved if saved[name] >= MIN_SAVED), key=lambda n: (-saved[n], n))
-        best = None
-        for name in ranked[:RANKED]:
-            notice = self.words[name]
-            steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-            # Words before and after the notice are not its wording.
-            inner = [s for s in steps if not (s[0] == "insert" and s[1] in (0, len(notice)))]
-            same = sum(b - a for tag, a, b, _, _ in inner if tag == "equal") / len(notice)
-            changes = [f"{' '.join(notice[a:b])} -> {' '.join(words[c:d])}" for tag, a, b, c, d in inner if tag != "equal"]
-            if same >= MIN_SAME and (best is None or (same, saved[name]) > (best[2], best[1])):
-                best = (name, saved[name], same, changes)
-        return best
+
+    def find(self, text: str) -> list[tuple[int, int, Match]]:
+        """Begin, end and match of each notice in a text, in order."""
+        spans = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        anchors = {long: list(_anchors(words, long)) for long in {n.long for n in self.notices}}
+        found = {}
+        for notice in self.notices:
+            for match in notice.find(words, anchors[notice.long], self.plain):
+                found[notice.name, match.at[0], match.at[-1]] = match
+        taken, kept = set(), []
+        # A license text holds short notices of its own, so the one with more words in common
+        # goes first; missing words weigh against it, as they tell versions of a license apart.
+        for match in sorted(found.values(), key=lambda m: (-round(len(m.at) * m.same ** 8), -m.saved, m.name, m.at)):
+            if 2 * len(taken.intersection(match.at)) <= len(match.at):
+                taken.update(match.at)
+                kept.append((spans[match.at[0]][0], spans[match.at[-1]][1], match))
+        return sorted(kept, key=lambda k: k[:2])
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
-    """One row (``SCHEMA``) for each line of ``doc_id, text`` that repeats a notice.
+    """One row (``SCHEMA``) for each notice in each text of ``doc_id, text``.
 
-    ``begin`` and ``end`` delimit the line in the text, ``saved`` is the share
-    of its compressed size that the notice saves, ``same`` the share of the
-    notice's words found in order, and ``changes`` lists other wording. Null
-    and empty texts have no notices.
+    ``begin`` and ``end`` delimit the notice in the text, ``saved`` is the share
+    of its compressed size that knowing the notice saves, ``same`` the share of
+    the notice's words found in order, and ``changes`` lists other wording. Null
+    and empty texts have no notices. Without ``notices`` those of
+    ``known_notices`` are looked for.
     """
-    notices = NOTICES if notices is None else notices
+    notices = known_notices() if notices is None else notices
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scanner = Scanner(notices)
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                begin = 0
-                for line in text.split("\n"):
-                    if CUES.search(line.lower()) and (found := scanner.match(line)):
-                        name, saved, same, changes = found
-                        rows.append((doc_id, name, begin, begin + len(line), saved, same, changes))
-                    begin += len(line) + 1
+            rows = [(doc_id, match.name, begin, end, match.saved, match.same, match.changes)
+                    for doc_id, text in zip(frame["doc_id"], frame["text"]) for begin, end, match in scanner.find(text)]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
 
     return docs.select("doc_id", "text").where(F.col("text").rlike(CUES_SQL)).mapInPandas(scan, SCHEMA)

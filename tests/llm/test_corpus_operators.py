@@ -223,6 +223,26 @@ def test_license_wording(spark):
     assert found[0].changes == [] and texts[0][found[0].begin:found[0].end].startswith("This work")
 
 
+def test_licenses_in_running_text():
+    words = "the tool reads tables and writes them again as often as anyone asks for it " * 6
+    full = licenses.known_notices()
+    texts = {
+        f"{words}and it is released under the MIT License. {words}": ["MIT"],
+        "Use it under the MIT License, released or not.\nLicensed under the Apache\n# License, Version 2.0. All rights\n"
+        "# reserved.": ["MIT", "Apache-2.0", "proprietary"],
+        "Choose: released under the MIT License; or licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "# " + full["MIT-text"].replace("\n", "\n# ") + words: ["MIT-text"],
+        words + full["BSD-3-Clause-text"] + words + full["GPL-3.0-text"]: ["BSD-3-Clause-text", "GPL-3.0-text"],
+        full["BSD-2-Clause-text"].replace("COPYRIGHT HOLDER", "AUTHOR"): ["BSD-2-Clause-text"],
+        "The film was released under the new license for cinemas.": [],
+    }
+    scanner = licenses.Scanner(full)
+    for text, names in texts.items():
+        assert [match.name for _, _, match in scanner.find(text)] == names
+    begin, end, _ = scanner.find(next(iter(texts)))[0]
+    assert next(iter(texts))[begin:end] == "released under the MIT License"
+
+
 def test_quality_of_held_out_documents(spark, small):
     docs, labels = corpus(spark, small)
     score = quality.scorer(spark, docs, labels.where(~language.held_out(5, 0)))
