@@ -99,7 +99,8 @@ def mix(spark: SparkSession, docs: DataFrame, max_repeats: float = MAX_REPEATS,
                  .join(begins, ["key", "block", "repeat"])
                  .withColumn("before", F.col("begin") + F.sum("tokens").over(inside.rowsBetween(
                      Window.unboundedPreceding, 0)) - F.col("tokens")))
-    return (read.where(F.col("before") < F.col("budget") - 1e-6 * F.col("budget"))
+    # Tokens are whole numbers: half of one is room for rounding, whatever the source's size.
+    return (read.where(F.col("before") < F.col("budget") - F.least(F.lit(0.5), F.col("budget") / 2))
                 .select("doc_id", "source", "tokens", "repeat", "block",
                         (F.col("before") / F.col("budget")).alias("position")))
 

@@ -140,6 +140,11 @@ def test_mixing_keeps_weights_and_every_document(spark):
     assert mixing.mix(spark, docs, budget=400).agg(F.sum("tokens")).first()[0] <= 408
 
 
+def test_mixing_reads_the_last_words_of_a_large_source(spark):
+    docs = spark.range(3030).selectExpr("id AS doc_id", "if(id < 30, repeat('a ', 100000), 'a') AS text", "'big' AS source")
+    assert mixing.mix(spark, docs).select("doc_id").distinct().count() == 3030
+
+
 def test_exponent_meets_an_entropy(spark):
     sources = spark.createDataFrame([("a", 1000), ("b", 100), ("c", 10)], "source string, tokens long")
     x = mixing.find_exponent(sources, min_entropy=1.0)
