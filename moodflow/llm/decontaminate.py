@@ -1,77 +1,107 @@
 """Benchmark items in training documents, also with numbers and names changed.
 
-Every text becomes a template: numbers, units after numbers and capitalised
-words are replaced by typed placeholders, the other words are lower-cased.
-Templates are compared by windows of five words through a hash join. Where
-windows of an item and a document line up, the replaced words are compared:
+Every text becomes a template: numbers, units after numbers and names are
+replaced by typed placeholders, the other words are lower-cased. A number is
+one placeholder with its decimal and thousands signs, a run of capitalised
+words is one name, so that other values may have other numbers of words.
+Templates are compared by windows of five parts through a hash join. Where
+windows of an item and a document line up, the replaced values are compared:
 if each value of the item always corresponds to the same value in the
 document, and the reverse, the passage is the item with other parameters.
 
-Capitals tell names only where a text uses them so. Each window therefore has a
-second template, its lower-cased words with nothing replaced, by which items are
-also found in text that is all capitals or all lower case.
+Capitals tell names only where a text uses them so, and a short question with
+other values is often an ordinary sentence. Items are therefore also compared
+by windows of their lower-cased words with nothing replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.sources.tables import read_table
 
 WINDOW = 5
-MIN_LITERALS = 3
+# Unreplaced words in a window with placeholders, and in an item that is looked
+# for with other values: with fewer, ordinary sentences have the same template.
+MIN_LITERALS, MIN_SPOKEN = 3, 8
 MIN_COVERAGE = 0.8
 # Up to this many benchmark templates are sent to all tasks, to pick matching
 # windows before any join (8 bytes each); beyond, all windows are joined.
 MAX_SENT = 50_000
 NUMBER, UNIT, NAME = 0, 1, 2
+# The kind of windows with placeholders; others have their number of words as kind.
+TYPED = 0
+# What parts words: a point or comma between digits belongs to the number.
+GAPS = r"(?:[^\p{L}\p{N}.,]|(?<!\d)[.,]|[.,](?!\d))+"
 UNITS = ["percent", "mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "inches", "feet",
          "miles", "meters", "metres", "pounds", "ounces", "seconds", "minutes", "hours", "days", "weeks",
          "months", "years", "dollars", "cents", "euros", "degrees"]
 
 
-def template_windows(texts: DataFrame, key: str, among: list[int] | None = None) -> DataFrame:
-    """``key, at, template, literal, words, slots`` for every window of every text.
+def template_windows(texts: DataFrame, key: str, kinds: list[int], among: list[int] | None = None) -> DataFrame:
+    """``key, length, spoken, kind, at, word, template, slots, values`` for every window of every text.
 
-    ``template`` is a hash of the window's template, ``literal`` of the one with
-    nothing replaced. ``words`` holds hashes of its words as written (but for
-    case) and ``slots`` says which of them ``template`` replaces. Texts with
-    fewer words than a window have none. With ``among`` only windows with one of
+    ``length`` is the text's number of words, ``spoken`` how many of them its
+    template keeps. ``kinds`` names the windows wanted: ``TYPED`` or a number of
+    words with nothing replaced. A window begins at part ``at`` of its kind and
+    at ``word`` of the text; ``template`` is a hash of it. For typed ones
+    ``slots`` says which parts are placeholders, and ``values`` has a hash of
+    each part as written (but for case). With ``among`` only windows with one of
     these templates are returned.
     """
-    plain = F.trim(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))
+    plain = F.trim(F.regexp_replace("text", F.lit(GAPS), F.lit(" ")))
 
     def sign(word: Column, i: Column) -> Column:
         # A word that sorts before ':' begins with a digit.
-        unit = word.isin(UNITS) & (F.get("lower", i - 1) < ":")
+        unit = word.isin(UNITS) & (F.get("words", i - 1) < ":")
         return (F.when(word < ":", F.lit(NUMBER).cast("long"))
                  .when(F.get("written", i) != word, F.lit(NAME).cast("long"))
                  .when(unit, F.lit(UNIT).cast("long")).otherwise(F.xxhash64(word)))
 
-    parts = (texts.select(key, plain.alias("plain"))
-                  .select(key, F.split("plain", " ").alias("written"), F.split(F.lower("plain"), " ").alias("lower"))
-                  .select(key, F.col("lower").alias("words"), F.transform("lower", sign).alias("signs"),
-                          F.transform("lower", lambda word: F.xxhash64(word)).alias("plain_signs")))
-    template, literal = (f"xxhash64({', '.join(f'get({signs}, i + {k})' for k in range(WINDOW))})"
-                         for signs in ("signs", "plain_signs"))
-    places = f"sequence(0, size(words) - {WINDOW})"
-    if among is not None:
-        wanted = f"IN ({', '.join(map(str, among)) or 'NULL'})"
-        places = f"filter({places}, i -> {template} {wanted} OR {literal} {wanted})"
-    window = (f"named_struct('at', i, 'template', {template}, 'literal', {literal}, "
-              f"'words', transform(slice(words, i + 1, {WINDOW}), w -> hash(w)), "
-              f"'slots', transform(slice(signs, i + 1, {WINDOW}), s -> s BETWEEN {NUMBER} AND {NAME}))")
-    return parts.select(key, F.expr(
-        f"inline(if(size(words) >= {WINDOW}, transform({places}, i -> {window}), array()))"))
-
-
-def _by_template(windows: DataFrame) -> DataFrame:
-    """Each window once for each of its templates, which are the same if it has no slots."""
-    nothing = F.transform("slots", lambda _: F.lit(False))
-    both = F.array(F.struct("template", "slots"), F.struct(F.col("literal").alias("template"), nothing.alias("slots")))
-    return windows.select(*[c for c in windows.columns if c not in ("template", "literal", "slots")],
-                          F.inline(F.array_distinct(both)))
+    parts = (texts.select(key, plain.alias("plain")).where("plain != ''")
+                  .select(key, F.split("plain", " ").alias("written"), F.split(F.lower("plain"), " ").alias("words"))
+                  .select(key, "words", F.transform("words", sign).alias("signs"),
+                          F.transform("words", lambda word: F.xxhash64(word)).alias("plain_signs"))
+                  .withColumn("starts", F.expr(f"filter(sequence(0, size(signs) - 1), i -> "
+                                               f"NOT (get(signs, i) = {NAME} AND get(signs, i - 1) <=> {NAME}))"))
+                  .withColumn("heads", F.expr("transform(starts, i -> get(signs, i))")))
+    slot = f"s BETWEEN {NUMBER} AND {NAME}"
+
+    def windows(kind: int) -> str:
+        signs, size = ("heads", WINDOW) if kind == TYPED else ("plain_signs", kind)
+        template = f"xxhash64({kind}, {', '.join(f'get({signs}, i + {k})' for k in range(size))})"
+        places = f"sequence(0, greatest(0, size({signs}) - {size}))"
+        if among is not None:
+            places = f"filter({places}, i -> {template} IN ({', '.join(map(str, among)) or 'NULL'}))"
+        word, slots, values = "i", "cast(array() AS array<boolean>)", "cast(array() AS array<int>)"
+        if kind == TYPED:
+            word, slots = "get(starts, i)", f"transform(slice(heads, i + 1, {size}), s -> {slot})"
+            values = (f"transform(sequence(i, i + {size - 1}), k -> hash(slice(words, get(starts, k) + 1, "
+                      f"coalesce(get(starts, k + 1), size(words)) - get(starts, k))))")
+        return (f"if(size({signs}) >= {size}, transform({places}, i -> named_struct('kind', {kind}, 'at', i, "
+                f"'word', {word}, 'template', {template}, 'slots', {slots}, 'values', {values})), array())")
+
+    return parts.select(key, F.size("words").alias("length"), F.expr(f"size(filter(heads, s -> NOT ({slot})))").alias("spoken"),
+                        F.expr(f"inline(concat({', '.join(map(windows, kinds))}))"))
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows by which each item is looked for.
+
+    Places that have a typed window with enough unreplaced words, or all places
+    of items without any. An item shorter than a window is one as a whole.
+    """
+    typed = F.col("kind") == TYPED
+    wanted = F.when(typed, (F.size(F.filter("slots", lambda s: ~s)) >= MIN_LITERALS) & (F.col("spoken") >= MIN_SPOKEN))
+    wanted = wanted.otherwise(F.col("kind") == F.least("length", F.lit(WINDOW)))
+    return (template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id", [TYPED, *range(1, WINDOW + 1)])
+            .where(wanted)
+            .withColumn("any", F.max(typed).over(Window.partitionBy("item_id")))
+            .withColumn("here", F.max(typed).over(Window.partitionBy("item_id", "word")))
+            .where("any = here")
+            .select("item_id", "kind", F.col("at").alias("item_at"), "word", "template", "slots",
+                    F.col("values").alias("item_values")))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -79,33 +109,32 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``coverage`` is the share of the item's windows found with consistent
     parameters, at least ``MIN_COVERAGE``; ``exact`` says that no parameter
-    differs. Only windows with ``MIN_LITERALS`` or more unreplaced words count:
-    an item without any, as one of fewer than five words, cannot be found.
+    differs. An item with fewer than ``MIN_SPOKEN`` unreplaced words is only
+    found with its own values, one of fewer than five words only as a whole.
     Null texts hold nothing. Rows that repeat an id count as one document.
     """
-    spoken = F.size(F.filter("slots", lambda s: ~s)) >= MIN_LITERALS
-    items = template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id").where(spoken)
-    items = _by_template(items).select("item_id", F.col("at").alias("item_at"), "template", "slots",
-                         F.col("words").alias("item_words"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
+    items = _item_windows(benchmark)
+    sizes = items.groupBy("item_id").agg(F.countDistinct("word").alias("windows"))
+    kinds = sorted(items.agg(F.collect_set("kind")).first()[0]) or [TYPED]
     templates = [r[0] for r in items.select("template").distinct().limit(MAX_SENT + 1).collect()]
     among = templates if len(templates) <= MAX_SENT else None
-    found = _by_template(template_windows(docs, "doc_id", among)).drop("slots").join(items, "template")
-    values = F.filter(F.arrays_zip("slots", F.col("item_words").alias("item"), F.col("words").alias("doc")),
+    found = (template_windows(docs, "doc_id", kinds, among).select("doc_id", "at", "template", "values")
+             .join(items, "template"))
+    values = F.filter(F.arrays_zip("slots", F.col("item_values").alias("item"), F.col("values").alias("doc")),
                       lambda v: v["slots"])
     # What lines up at one distance is one passage: no longer than the item.
-    passages = (found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at",
+    passages = (found.select("doc_id", "item_id", "kind", (F.col("at") - F.col("item_at")).alias("shift"), "word",
                              F.transform(values, lambda v: F.struct(v["item"].alias("item"), v["doc"].alias("doc")))
                              .alias("values"))
-                     .groupBy("doc_id", "item_id", "shift")
-                     .agg(F.collect_set("item_at").alias("item_at"),
+                     .groupBy("doc_id", "item_id", "kind", "shift")
+                     .agg(F.collect_set("word").alias("word"),
                           F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
     n = F.size("values")
     consistent = ((F.size(F.array_distinct("values.item")) == n) & (F.size(F.array_distinct("values.doc")) == n))
     return (passages.where(consistent)
                     .withColumn("exact", F.forall("values", lambda v: v["item"] == v["doc"]))
-                    .select("doc_id", "item_id", "exact", F.explode("item_at").alias("item_at"))
-                    .groupBy("doc_id", "item_id", "item_at").agg(F.max("exact").alias("exact"))
+                    .select("doc_id", "item_id", "exact", F.explode("word").alias("word"))
+                    .groupBy("doc_id", "item_id", "word").agg(F.max("exact").alias("exact"))
                     .groupBy("doc_id", "item_id").agg(F.count("*").alias("found"), F.min("exact").alias("exact"))
                     .join(sizes, "item_id")
                     .withColumn("coverage", F.col("found") / F.col("windows"))

@@ -127,6 +127,23 @@ def test_benchmark_items_in_text_of_one_case(spark):
     assert sorted(tuple(r) for r in found.select("doc_id", "item_id", "exact").collect()) == [(0, 7, True), (1, 7, True)]
 
 
+def test_items_with_values_of_other_lengths(spark):
+    item = "a train travels at 60 miles an hour for 3 hours, how far does it go from Paris before it stops"
+    texts = [item.replace("60", "62.5"), item.replace("60", "1,200").replace("Paris", "New York City"), item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert_same_rows(found.collect(), [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 1.0, True)])
+
+
+def test_short_items_are_found_with_their_own_values_only(spark):
+    items = [(1, "What is 345 + 678 - 12?"), (2, "What is the capital of France?"), (3, "Define osmotic pressure.")]
+    texts = ["Now: what is 345 + 678 - 12? Say it.", "Lima is the capital of Peru.", "What is the capital of France? Paris.",
+             "Please define osmotic pressure in a word", "What is 346 + 678 - 12?", "They define pressure."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert_same_rows(found.collect(), [(0, 1, 1.0, True), (2, 2, 1.0, True), (3, 3, 1.0, True)])
+
+
 def test_mixing_keeps_weights_and_every_document(spark):
     docs = spark.createDataFrame([(i, "a b c d", "en", "big" if i < 800 else "small", None) for i in range(900)], DOCS)
     order = mixing.mix(spark, docs, max_repeats=2.0)
