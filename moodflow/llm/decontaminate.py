@@ -19,16 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodflow.llm.stored import stored
 from moodflow.sources.tables import read_table
 
 WINDOW = 5
 # Unreplaced words in a window with placeholders, and in an item that is looked
 # for with other values: with fewer, ordinary sentences have the same template.
+# Several numbers in an item make up for some of the words.
 MIN_LITERALS, MIN_SPOKEN = 3, 8
+MIN_NUMBERS, MIN_SPOKEN_WITH_NUMBERS = 2, 4
 MIN_COVERAGE = 0.8
-# Up to this many benchmark templates are sent to all tasks, to pick matching
-# windows before any join (8 bytes each); beyond, all windows are joined.
-MAX_SENT = 50_000
 NUMBER, UNIT, NAME = 0, 1, 2
 # The kind of windows with placeholders; others have their number of words as kind.
 TYPED = 0
@@ -39,16 +39,15 @@ UNITS = ["percent", "mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min
          "months", "years", "dollars", "cents", "euros", "degrees"]
 
 
-def template_windows(texts: DataFrame, key: str, kinds: list[int], among: list[int] | None = None) -> DataFrame:
-    """``key, length, spoken, kind, at, word, template, slots, values`` for every window of every text.
+def template_windows(texts: DataFrame, key: str, kinds: list[int]) -> DataFrame:
+    """``key, length, spoken, numbers, kind, at, word, template, slots, values`` for every window of every text.
 
     ``length`` is the text's number of words, ``spoken`` how many of them its
-    template keeps. ``kinds`` names the windows wanted: ``TYPED`` or a number of
-    words with nothing replaced. A window begins at part ``at`` of its kind and
-    at ``word`` of the text; ``template`` is a hash of it. For typed ones
-    ``slots`` says which parts are placeholders, and ``values`` has a hash of
-    each part as written (but for case). With ``among`` only windows with one of
-    these templates are returned.
+    template keeps, ``numbers`` how many numbers it replaces. ``kinds`` names
+    the windows wanted: ``TYPED`` or a number of words with nothing replaced. A
+    window begins at part ``at`` of its kind and at ``word`` of the text;
+    ``template`` is a hash of it. For typed ones ``slots`` says which parts are
+    placeholders, and ``values`` has a hash of each part as written (but for case).
     """
     plain = F.trim(F.regexp_replace("text", F.lit(GAPS), F.lit(" ")))
 
@@ -59,31 +58,36 @@ def template_windows(texts: DataFrame, key: str, kinds: list[int], among: list[i
                  .when(F.get("written", i) != word, F.lit(NAME).cast("long"))
                  .when(unit, F.lit(UNIT).cast("long")).otherwise(F.xxhash64(word)))
 
-    parts = (texts.select(key, plain.alias("plain")).where("plain != ''")
+    slot = f"s BETWEEN {NUMBER} AND {NAME}"
+    parts = (texts.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select(key, plain.alias("plain"))
                   .select(key, F.split("plain", " ").alias("written"), F.split(F.lower("plain"), " ").alias("words"))
                   .select(key, "words", F.transform("words", sign).alias("signs"),
                           F.transform("words", lambda word: F.xxhash64(word)).alias("plain_signs"))
                   .withColumn("starts", F.expr(f"filter(sequence(0, size(signs) - 1), i -> "
                                                f"NOT (get(signs, i) = {NAME} AND get(signs, i - 1) <=> {NAME}))"))
-                  .withColumn("heads", F.expr("transform(starts, i -> get(signs, i))")))
-    slot = f"s BETWEEN {NUMBER} AND {NAME}"
-
-    def windows(kind: int) -> str:
-        signs, size = ("heads", WINDOW) if kind == TYPED else ("plain_signs", kind)
-        template = f"xxhash64({kind}, {', '.join(f'get({signs}, i + {k})' for k in range(size))})"
-        places = f"sequence(0, greatest(0, size({signs}) - {size}))"
-        if among is not None:
-            places = f"filter({places}, i -> {template} IN ({', '.join(map(str, among)) or 'NULL'}))"
-        word, slots, values = "i", "cast(array() AS array<boolean>)", "cast(array() AS array<int>)"
-        if kind == TYPED:
-            word, slots = "get(starts, i)", f"transform(slice(heads, i + 1, {size}), s -> {slot})"
-            values = (f"transform(sequence(i, i + {size - 1}), k -> hash(slice(words, get(starts, k) + 1, "
-                      f"coalesce(get(starts, k + 1), size(words)) - get(starts, k))))")
-        return (f"if(size({signs}) >= {size}, transform({places}, i -> named_struct('kind', {kind}, 'at', i, "
-                f"'word', {word}, 'template', {template}, 'slots', {slots}, 'values', {values})), array())")
-
-    return parts.select(key, F.size("words").alias("length"), F.expr(f"size(filter(heads, s -> NOT ({slot})))").alias("spoken"),
-                        F.expr(f"inline(concat({', '.join(map(windows, kinds))}))"))
+                  .withColumn("heads", F.expr("transform(starts, i -> get(signs, i))"))
+                  .withColumn("written", F.expr("transform(starts, (at, k) -> hash(slice(words, at + 1, "
+                                                "coalesce(get(starts, k + 1), size(words)) - at)))"))
+                  .select(key, "plain_signs", "starts", "heads", "written", F.size("plain_signs").alias("length"),
+                          F.expr(f"size(filter(heads, s -> NOT ({slot})))").alias("spoken"),
+                          F.expr(f"size(filter(heads, s -> s = {NUMBER}))").alias("numbers")))
+
+    # One row for each kind, then one for each window. All kinds share one
+    # expression: a shorter window has nulls in place of further parts.
+    wanted = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(kind or WINDOW).alias("size"),
+                                F.col("heads" if kind == TYPED else "plain_signs").alias("parts")) for kind in kinds])
+    template = F.xxhash64("kind", *[F.when(F.col("size") > k, F.get("parts", F.col("at") + k)) for k in range(WINDOW)])
+    typed = F.col("kind") == TYPED
+    return (parts.select(key, "length", "spoken", "numbers", "starts", "heads", "written", F.explode(wanted).alias("k"))
+                 .select(key, "length", "spoken", "numbers", "starts", "heads", "written", "k.*")
+                 .where("size(parts) >= size")
+                 .select("*", F.explode(F.expr("sequence(0, size(parts) - size)")).alias("at"))
+                 .select(key, "length", "spoken", "numbers", "kind", "at",
+                         F.when(typed, F.get("starts", "at")).otherwise(F.col("at")).alias("word"), template.alias("template"),
+                         F.when(typed, F.expr(f"transform(slice(heads, at + 1, {WINDOW}), s -> {slot})"))
+                          .otherwise(F.expr("cast(array() AS array<boolean>)")).alias("slots"),
+                         F.when(typed, F.slice("written", F.col("at") + 1, F.lit(WINDOW)))
+                          .otherwise(F.expr("cast(array() AS array<int>)")).alias("values")))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -93,7 +97,9 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     of items without any. An item shorter than a window is one as a whole.
     """
     typed = F.col("kind") == TYPED
-    wanted = F.when(typed, (F.size(F.filter("slots", lambda s: ~s)) >= MIN_LITERALS) & (F.col("spoken") >= MIN_SPOKEN))
+    telling = ((F.col("spoken") >= MIN_SPOKEN) |
+               ((F.col("numbers") >= MIN_NUMBERS) & (F.col("spoken") >= MIN_SPOKEN_WITH_NUMBERS)))
+    wanted = F.when(typed, (F.size(F.filter("slots", lambda s: ~s)) >= MIN_LITERALS) & telling)
     wanted = wanted.otherwise(F.col("kind") == F.least("length", F.lit(WINDOW)))
     return (template_windows(benchmark.dropDuplicates(["item_id", "text"]), "item_id", [TYPED, *range(1, WINDOW + 1)])
             .where(wanted)
@@ -109,17 +115,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``coverage`` is the share of the item's windows found with consistent
     parameters, at least ``MIN_COVERAGE``; ``exact`` says that no parameter
-    differs. An item with fewer than ``MIN_SPOKEN`` unreplaced words is only
-    found with its own values, one of fewer than five words only as a whole.
-    Null texts hold nothing. Rows that repeat an id count as one document.
+    differs. An item of few words and fewer than two numbers is only found with
+    its own values, one of fewer than five words only as a whole. Null texts
+    hold nothing. Rows that repeat an id count as one document.
     """
-    items = _item_windows(benchmark)
+    # Stored, so that Spark knows their size: few are sent to the documents'
+    # tasks, many are joined by a shuffle.
+    items = stored(_item_windows(benchmark), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.countDistinct("word").alias("windows"))
     kinds = sorted(items.agg(F.collect_set("kind")).first()[0]) or [TYPED]
-    templates = [r[0] for r in items.select("template").distinct().limit(MAX_SENT + 1).collect()]
-    among = templates if len(templates) <= MAX_SENT else None
-    found = (template_windows(docs, "doc_id", kinds, among).select("doc_id", "at", "template", "values")
-             .join(items, "template"))
+    found = template_windows(docs, "doc_id", kinds).select("doc_id", "at", "template", "values").join(items, "template")
     values = F.filter(F.arrays_zip("slots", F.col("item_values").alias("item"), F.col("values").alias("doc")),
                       lambda v: v["slots"])
     # What lines up at one distance is one passage: no longer than the item.

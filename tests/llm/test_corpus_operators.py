@@ -135,6 +135,16 @@ def test_items_with_values_of_other_lengths(spark):
     assert_same_rows(found.collect(), [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 1.0, True)])
 
 
+def test_short_questions_with_other_numbers(spark):
+    items = ["Anna has 5 apples and buys 3 more. How many does she have now?", "Tom reads 12 pages in 30 minutes on the train.",
+             "What is 345 + 678 - 12?"]
+    texts = ["Ben has 17 apples and buys 44 more. How many does she have now?", "Eva reads 7 pages in 25 minutes on the train.",
+             "Tom has 2 cats and reads books on the train.", "In 2005 she bought apples and 3 pears.", "What is 1 + 2 - 3?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert_same_rows(found.select("doc_id", "item_id", "exact").collect(), [(0, 0, False), (1, 1, False)])
+
+
 def test_short_items_are_found_with_their_own_values_only(spark):
     items = [(1, "What is 345 + 678 - 12?"), (2, "What is the capital of France?"), (3, "Define osmotic pressure.")]
     texts = ["Now: what is 345 + 678 - 12? Say it.", "Lima is the capital of Peru.", "What is the capital of France? Paris.",
