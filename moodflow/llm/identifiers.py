@@ -37,7 +37,7 @@ SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+", OTHER: ""}
 # Context is looked for in so many characters before and after; longer
 # words than that are none. An unknown identifier is at most so long, too.
 CONTEXT, MAX_LENGTH = 60, 100
-ROUNDS = 4
+ROUNDS = 3
 MIN_TRUST = 0.7
 # Rows of one busy pattern or identifier are spread over so many tasks.
 SALTS = 16
@@ -142,7 +142,7 @@ def trusted_patterns(places: DataFrame, rounds: int = ROUNDS, min_trust: float =
                     .drop("places"), "pattern-links")
     doubt = F.log1p(-F.least("trust", F.lit(0.999)))
     trust = seeds.select("pattern", "kind", (F.col("sure") / (F.col("n") + 1)).alias("trust"))
-    for _ in range(rounds):
+    for _ in range(0 if shared.isEmpty() else rounds):
         given = _join(shared, trust, "pattern").select("pattern", "text", "kind", doubt.alias("doubt"))
         total = given.groupBy("text", "kind").agg(F.sum("doubt").alias("total"))
         # A text does not vouch for the pattern that vouches for it.
