@@ -127,14 +127,3 @@ def folder_writer(root: str) -> TableWriter:
     def write(rows: DataFrame, table_name: str, load: str) -> None:
         publish_version(rows.sparkSession, f"{root}/{table_name}/{load}", rows.write.parquet)
     return write
-
-
-def jdbc_writer(url: str, properties: dict[str, str] | None = None) -> TableWriter:
-    """A writer for whole loads into a database: each replaces the rows of its table.
-
-    It does not suit a stream, whose batches add to what is there.
-    """
-    def write(rows: DataFrame, table_name: str, load: str) -> None:
-        (rows.write.mode("overwrite").option("truncate", "true")
-             .jdbc(url, table_name, properties=dict(properties or {})))
-    return write

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import calendar
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.operators import serving
 from moodflow.session import fresh_dir
-from moodflow.sources.counts import (SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, merge_history,
-                                     merged_history, merged_table, valid_count)
+from moodflow.sources.counts import SENTIMENT, TAG_SENTIMENT, WORD_SENTIMENT, merged_history, merged_table
 from moodflow.sources.tables import read_table
 from moodflow.sources.versions import publish_version, read_latest
 
 
-# Stored batch times: fixed-width UTC text, so text order is time order.
-TIME_TEXT = "%Y-%m-%d %H:%M:%S"
-
-
 def _sentiment(spark: SparkSession, d: str) -> DataFrame:
     return merged_table(spark, d, SENTIMENT)
 
@@ -126,26 +118,8 @@ def daily_top_tags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def trending_tags(spark: SparkSession, d: str) -> DataFrame:
-    """Tags growing most in the last stored hour.
-
-    The latest counted batch time is found first (two columns scanned); the
-    stored rows are then read only for the last two hours, with the time
-    range pushed into the Parquet scan as a comparison on the fixed-width
-    time text.
-    """
-    stored = read_table(spark, d, TAG_SENTIMENT)
-    canonical = F.col("timestamp").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    latest = stored.where(valid_count() & canonical).agg(F.max("timestamp")).first()[0]
-    try:
-        t = datetime.strptime(latest, TIME_TEXT)
-    except (TypeError, ValueError):
-        # no counted rows, or an unreadable latest time: use the general plan
-        return serving.trending_tags(_tags(spark, d), 20)
-    lower = (t - timedelta(hours=2)).strftime(TIME_TEXT)
-    micros = calendar.timegm(t.timetuple()) * 1_000_000
-    recent = stored.where(F.col("timestamp") > F.lit(lower))
-    merged = merge_history(recent, TAG_SENTIMENT).withColumnRenamed("term", "tag")
-    return serving.trending_tags(merged, 20, latest_micros=micros)
+    """Tags growing most in the last stored hour."""
+    return serving.trending_tags(_tags(spark, d), 20)
 
 
 def tag_net_sentiment(spark: SparkSession, d: str) -> DataFrame:

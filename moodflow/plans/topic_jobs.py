@@ -195,7 +195,8 @@ def watermarked_event_counts(spark: SparkSession, d: str) -> DataFrame:
 def campaign_alerts(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
     """Each campaign's hours of live posts, and whether they turned clearly more negative.
 
-    Alerts are published under ``{target}/alerts``, each campaign and hour once.
+    The alerts are published under ``{target}/alerts``; ``read_latest`` gives
+    those that hold now, each campaign and hour once.
     """
     target = target or fresh_dir(spark, "campaign-alerts")
     terms = normalise_terms(read_table(spark, d, "track_terms"))

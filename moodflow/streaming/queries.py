@@ -21,6 +21,7 @@ from moodflow.operators.sessions import block_sessions, sessions_from_partials
 from moodflow.session import path_exists
 from moodflow.sources import archive
 from moodflow.sources.topic import POSTS_TOPIC, classify_messages
+from moodflow.sources.versions import publish_version
 from moodflow.streaming.consumer import StreamJob, enriched_batch, stored_output
 
 
@@ -155,8 +156,9 @@ def campaign_hours_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def publish_alerts(hours: DataFrame, path: str) -> None:
-    """Append the alerts that ``path`` does not hold yet."""
-    spark, alerts = hours.sparkSession, hours.where("alert").drop("alert")
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        alerts = alerts.join(spark.read.parquet(path), ["campaign", "hour_start"], "left_anti")
-    alerts.write.mode("append").parquet(path)
+    """Publish the alerts that ``hours`` call for as the latest version of the table at ``path``.
+
+    Each campaign and hour is in it once. An alert that later posts cancel is
+    no longer there.
+    """
+    publish_version(hours.sparkSession, path, hours.where("alert").drop("alert").write.parquet)

@@ -137,7 +137,13 @@ def test_alerts_compare_an_hour_with_the_day_before(spark):
                    (9, 9, 0, 0, False)]        # nothing to compare with
     for _ in range(2):
         queries.publish_alerts(result, f"{target}/alerts")
-    assert spark.read.parquet(f"{target}/alerts").count() == 1
+    assert read_latest(spark, f"{target}/alerts").count() == 1
+    # Posts that arrive later and are not negative cancel the alert.
+    late = spark.createDataFrame([("c", datetime(2026, 1, 2), 50, 0)],
+                                 "campaign string, hour_start timestamp, posts long, negative long")
+    late.write.mode("append").parquet(f"{target}/{queries.CAMPAIGN_HOURS}")
+    queries.publish_alerts(queries.campaign_hours_result(spark, target), f"{target}/alerts")
+    assert read_latest(spark, f"{target}/alerts").where("hour_start = '2026-01-02'").isEmpty()
 
 
 @pytest.mark.parametrize("scale", ["tiny", "odd"])
