@@ -40,8 +40,13 @@ ROLES = frozenset("navigation banner contentinfo complementary search form dialo
 NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
                    r"side-?bar|comments?|replies|menu|nav\w*|breadcrumbs?|footer|share|social|related|newsletter|"
                    r"subscribe)(?:$|[\s_-])", re.IGNORECASE)
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+# Classes that describe a layout ("no-sidebar") rather than the element.
+LAYOUT = re.compile(r"(?:no|not|without|has|with)[_-]", re.IGNORECASE)
+# A quote opens a value only after "="; a tag that never closes takes the rest
+# of the page. So each character is read once, however broken the page is.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+                 r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.DOTALL)
+ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S++)))?+")
 
 
 @dataclass
@@ -58,10 +63,18 @@ def _surrounds(tag: str, attributes: str, in_main: bool) -> bool:
     """Whether an element holds menus, adverts or the like."""
     if tag in BOILERPLATE or (tag == "header" and not in_main):
         return True
-    for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
-        value = "".join(values)
-        if name.lower() == "hidden" or (value in ROLES if name.lower() == "role" else NAMES.search(value)):
-            return tag not in ("html", "body", *MAIN) or name.lower() != "hidden" and "comment" in value.lower()
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden":
+            found = tag not in MAIN
+        elif name == "role":
+            found = value.lower() in ROLES
+        else:
+            names = [v for v in value.split() if NAMES.search(v) and not LAYOUT.match(v)] if name in ("class", "id") else []
+            # An article is one whatever its class, but a reader's comment can be marked up as an article, too.
+            found = bool(names) and (tag not in MAIN or any("comment" in v.lower() for v in names))
+        if found and tag not in ("html", "body"):
+            return True
     return False
 
 
@@ -104,14 +117,21 @@ def split_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _first_pass(text: str, block: Block) -> bool | None:
+def _density(text: str) -> float:
+    """The share of stop words among a text's words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def _first_pass(text: str, block: Block, known_language: bool) -> bool | None:
     """True for main text, False for anything else, None if it is too short to tell."""
     if block.linked > MAX_LINKS * len(text):
         return False
     if block.main:
         return True
-    words = text.lower().split()
-    density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    if not known_language:
+        return True if len(text) >= SHORT else None
+    density = _density(text)
     if len(text) >= SHORT and density >= DENSE:
         return True
     return False if len(text) >= LONG and density < SPARSE else None
@@ -127,7 +147,9 @@ def main_text(html: str | None) -> str:
     """
     blocks = [(text, b) for b in split_blocks(html or "")
               if not b.around and (text := " ".join("".join(b.parts).split()))]
-    labels = [_first_pass(text, b) for text, b in blocks]
+    # On a page in another language stop words tell nothing; length and links have to do.
+    known_language = _density(" ".join(text for text, _ in blocks)) >= SPARSE / 2
+    labels = [_first_pass(text, b, known_language) for text, b in blocks]
     nearest = [[(len(labels), True)] * len(labels) for _ in range(2)]
     for side, order in zip(nearest, (range(len(labels)), reversed(range(len(labels))))):
         distance, label = len(labels), True
