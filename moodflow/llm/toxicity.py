@@ -1,17 +1,18 @@
 """Toxicity scores from two Kneser-Ney language models.
 
 One bigram model is counted over documents labelled toxic, one over ordinary
-ones; an expression counts once per document, so that repetition within one
-does not pass for usage. Both discount their counts and back off to the same continuation
-counts, so a rare expression, on which neither model has evidence of its own,
-counts for neither side. A passage's score is the difference of the two
-log-likelihoods per word, a document is as toxic as its worst passage, and
-two calibration numbers turn that difference into a probability.
-
-A word or word pair keeps counts of its own if it makes up at least
-``MIN_SHARE`` of the words of a class. At most ``1 / MIN_SHARE`` can do so per
-class, whatever the size of the corpus: that bounds the model that is sent to
-the executors.
+ones; a word pair counts once per document, so that repetition within one does
+not pass for usage. How likely a class makes a word by itself is judged, as
+Kneser and Ney do, by the number of different words before it. Both models
+discount their counts by amounts estimated from the counts themselves and give
+what they save to counts shared by both, so a rare expression, on which neither
+model has evidence of its own, counts for neither side.
+
+A passage's score is the difference of the two log-likelihoods per word, a
+document is as toxic as its worst passage, and two calibration numbers turn
+that difference into a probability. All words and pairs are counted and weighed
+on Spark; only those that speak clearly for one class travel to the executors,
+since all others count as neutral anyway.
 """
 
 from __future__ import annotations
@@ -25,140 +26,163 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.language import held_out
+from moodflow.llm.stored import stored
 from moodflow.llm.words import Words, groups
 from moodflow.sources.tables import read_table
 
-MIN_SHARE = 1e-5
-# ... and occurs in at least so many documents of the class: fewer say nothing.
-MIN_DOCUMENTS = 10
-DISCOUNT = 0.75
+CLASSES = ("ordinary", "toxic")
 PASSAGE_WORDS = 40
 # At most about this many labelled documents are used (a random sample beyond).
 MAX_LABELLED = 1_000_000
 # One labelled document in so many is kept out of the counts, for calibration.
 CALIBRATION_FOLDS = 5
-# Log-likelihood differences of a word up to this size are taken for chance.
-MARGIN = 1.0
+# Log-likelihood differences of a word up to a margin are taken for chance. The
+# calibration documents choose among these.
+MARGINS = (1.5, 2.0, 2.5, 3.0)
 # An odd factor that keeps keys of different documents apart.
 MIX = 0x5851F42D4C957F2D
 
 
 @dataclass
 class ToxicityModel:
-    """Both classes' probabilities (ordinary, toxic), as multiples of the shared ones.
+    """What speaks for a class: log-likelihood differences (toxic less ordinary).
 
-    ``word`` is for each word of ``vocabulary``, ``pair`` the discounted part
-    for each word pair of ``pairs``, and ``backoff`` what a context leaves to
-    the shared counts. The last entry of each array stands for everything that
-    has no counts of its own.
+    ``word_gains`` belong to the sorted ``words``, ``pair_gains`` to the sorted
+    ``pairs``. A pair that is not listed is worth as much as its second word,
+    and a word that is not listed nothing.
     """
 
-    vocabulary: np.ndarray
-    word: np.ndarray
-    backoff: np.ndarray
+    words: np.ndarray
+    word_gains: np.ndarray
     pairs: np.ndarray
-    pair: np.ndarray
+    pair_gains: np.ndarray
 
 
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions of ``wanted`` in sorted ``keys``; ``len(keys)`` where absent."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    at = np.searchsorted(keys, wanted)
-    return np.where(keys[np.minimum(at, len(keys) - 1)] == wanted, at, len(keys))
+def _pair_keys(words: Words) -> np.ndarray:
+    """For each word, 32 bits of the word before it (0 at a text's start) and 32 of its own."""
+    own = words.hashes().view(np.uint64) >> np.uint64(32)
+    before = np.concatenate((np.zeros(1, np.uint64), own[:-1]))
+    before[np.concatenate((np.ones(1, bool), words.doc[1:] != words.doc[:-1]))] = 0
+    return (before << np.uint64(32) | own).view(np.int64)
 
 
-def _pair_keys(words: Words, ids: np.ndarray, size: int) -> np.ndarray:
-    """A number for each word and the one before it (``size``: a text's start)."""
-    before = np.concatenate((np.full(1, size), ids[:-1]))
-    starts = np.concatenate((np.ones(1, bool), words.doc[1:] != words.doc[:-1]))
-    return np.where(starts, size, before) * (size + 1) + ids
+def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents with each word pair, by class, from ``text, toxic`` rows."""
+    for frame in frames:
+        for toxic, part in frame.groupby("toxic"):
+            texts = part["text"].tolist()
+            for piece in groups(texts):
+                if len((words := Words(texts[piece])).starts):
+                    keys = _pair_keys(words)
+                    once = np.unique(keys + words.doc * MIX, return_index=True)[1]
+                    key, n = np.unique(keys[once], return_counts=True)
+                    yield pd.DataFrame({"pair": key, "ordinary": n * (1 - toxic), "toxic": n * toxic})
 
 
-def _counter(keys_of: Callable[[Words], np.ndarray]) -> Callable:
-    """A partition function that counts keys of ``text, toxic`` rows per class."""
+@dataclass
+class Discounts:
+    """What is taken off the counts of one class: all of a 1, ``two`` of a 2, ``more`` of others.
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for toxic, part in frame.groupby("toxic"):
-                texts = part["text"].tolist()
-                found = []
-                for piece in groups(texts):
-                    if len((words := Words(texts[piece])).starts):
-                        keys = keys_of(words)
-                        once = np.unique(keys + words.doc * MIX, return_index=True)[1]
-                        found.append(keys[once])
-                if found:
-                    key, n = np.unique(np.concatenate(found), return_counts=True)
-                    yield pd.DataFrame({"key": key, "ordinary": n * (1 - toxic), "toxic": n * toxic})
+    ``left`` is the sum of the counts after that, ``total`` before it.
+    """
 
-    return count
+    two: float
+    more: float
+    left: float
+    total: float
 
+    def apply(self, count: str) -> Column:
+        c = F.col(count)
+        return F.when(c < 2, 0.0).when(c == 2, 2 - self.two).otherwise(c - self.more)
 
-def _counts(labelled: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-    return (labelled.mapInPandas(_counter(keys_of), "key long, ordinary long, toxic long")
-            .groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
+def _discounts(counts: DataFrame) -> list[Discounts]:
+    """Chen and Goodman's estimates from how many counts are 1, 2, 3 and 4, for each class.
+
+    0.75 stands in where there are too few counts to tell.
+    """
+    row = counts.agg(*(F.count_if(F.col(c) == i).alias(f"{c}{i}") for c in CLASSES for i in (1, 2, 3, 4)),
+                     *(F.count_if(F.col(c) > 2).alias(f"{c}_more") for c in CLASSES),
+                     *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CLASSES)).first()
+    found = []
+    for c in CLASSES:
+        n1, n2, n3, n4 = (row[f"{c}{i}"] for i in (1, 2, 3, 4))
+        two = more = 0.75
+        if min(n1, n2, n3, n4):
+            y = n1 / (n1 + 2 * n2)
+            two, more = (min(i, max(0.1, i - (i + 1) * y * b / a)) for i, a, b in ((2, n2, n3), (3, n3, n4)))
+        found.append(Discounts(two, more, row[c] - n1 - two * n2 - more * row[f"{c}_more"], row[c]))
+    return found
+
+
+def word_gains(pairs: DataFrame) -> DataFrame:
+    """``word, p_ordinary, p_toxic, gain`` of every word in ``pair, ordinary, toxic`` rows.
+
+    The two likelihoods are multiples of the shared one.
+    """
+    words = (pairs.groupBy(F.col("pair").bitwiseAND(0xFFFFFFFF).alias("word"))
+             .agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES), F.count("*").alias("either")))
+    words = stored(words, "toxicity-words")
+    discounts = _discounts(words)
+    # The same share of both models is left to the shared counts.
+    backoff = max((1 - d.left / d.total if d.total else 1.0) for d in discounts)
+    contexts = words.agg(F.sum("either")).first()[0] or 1
+    likely = [(1 - backoff) * d.apply(c) / (d.left or 1.0) * contexts / F.col("either") + backoff
+              for c, d in zip(CLASSES, discounts)]
+    return (words.select("word", likely[0].alias("p_ordinary"), likely[1].alias("p_toxic"))
+                 .withColumn("gain", F.log(F.col("p_toxic") / F.col("p_ordinary"))))
+
+
+def pair_gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pair, gain, word_gain`` of every pair that a class has evidence for."""
+    left = pairs.select("pair", *CLASSES, *(d.apply(c).alias(f"{c}_left") for c, d in zip(CLASSES, _discounts(pairs))),
+                        F.shiftrightunsigned("pair", 32).alias("before"))
+    contexts = left.groupBy("before").agg(*(F.sum(c).alias(f"{c}_all") for c in CLASSES),
+                                          *(F.sum(f"{c}_left").alias(f"{c}_kept") for c in CLASSES))
+    both = (F.col("ordinary") + F.col("toxic")) / (F.col("ordinary_all") + F.col("toxic_all"))
+
+    def likely(c: str) -> Column:
+        n = F.greatest(F.col(f"{c}_all"), F.lit(1))
+        return F.col(f"{c}_left") / n / both + (1 - F.col(f"{c}_kept") / n) * F.col(f"p_{c}")
+
+    return (left.where("ordinary_left > 0 OR toxic_left > 0")
+                .withColumn("word", F.col("pair").bitwiseAND(0xFFFFFFFF))
+                .join(contexts, "before").join(words.withColumnRenamed("gain", "word_gain"), "word")
+                .select("pair", F.log(likely("toxic") / likely("ordinary")).alias("gain"), "word_gain"))
+
+
+def _fit(labelled: DataFrame) -> ToxicityModel:
+    """Count both models over ``text, toxic`` rows."""
+    pairs = stored(labelled.mapInPandas(_count_pairs, "pair long, ordinary long, toxic long")
+                   .groupBy("pair").agg(*(F.sum(c).cast("int").alias(c) for c in CLASSES)), "toxicity-pairs")
+    words, least = word_gains(pairs), min(MARGINS)
+    clear = (words.where(F.abs("gain") > least).select("word", F.col("gain").cast("float"))
+                  .toPandas().sort_values("word"))
+    clear_pairs = (pair_gains(pairs, words).where((F.abs("gain") > least) | (F.abs("word_gain") > least))
+                   .select("pair", F.col("gain").cast("float")).toPandas().sort_values("pair"))
+    return ToxicityModel(clear["word"].to_numpy(np.int64), clear["gain"].to_numpy(),
+                         clear_pairs["pair"].to_numpy(np.int64), clear_pairs["gain"].to_numpy())
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray) -> np.ndarray:
+    """The values of ``wanted`` in sorted ``keys``; ``default`` where absent."""
+    if not len(keys):
+        return default
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
 
-def _frequent(counts: DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """The rows with at least ``MIN_SHARE`` of a class, and both classes' totals."""
-    totals = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    total = np.array([t or 0 for t in totals], dtype=float)
-    least = [max(MIN_DOCUMENTS, MIN_SHARE * t) for t in total]
-    rows = counts.where((F.col("ordinary") >= least[0]) | (F.col("toxic") >= least[1]))
-    return rows.toPandas().sort_values("key", ignore_index=True), total
 
+def _worst_passages(texts: list[str | None], model: ToxicityModel, margins: tuple[float, ...]) -> np.ndarray:
+    """The highest log-likelihood difference per word of any passage; 0 without words.
 
-def _fit(spark: SparkSession, labelled: DataFrame) -> ToxicityModel:
-    """Count both models over ``text, toxic`` rows."""
-    word_counts = _counts(labelled, lambda words: words.hashes()).persist()
-    frame, total = _frequent(word_counts)
-    kinds = np.array(word_counts.agg(F.count(F.when(F.col("ordinary") > 0, 1)),
-                                     F.count(F.when(F.col("toxic") > 0, 1))).first(), dtype=float)
-    word_counts.unpersist()
-    vocabulary, size = frame["key"].to_numpy(), len(frame)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    pair_counts = _counts(labelled, lambda words: _pair_keys(
-        words, _lookup(shared.value, words.hashes()), size)).persist()
-    # Per context: occurrences in each class, and different words after it.
-    context = (pair_counts.groupBy(F.floor(F.col("key") / (size + 1)).alias("id"))
-               .agg(F.sum("ordinary"), F.sum("toxic"),
-                    F.count(F.when(F.col("ordinary") > 0, 1)), F.count(F.when(F.col("toxic") > 0, 1)))
-               .toPandas().set_index("id").reindex(range(size + 1), fill_value=0).to_numpy(float))
-    pairs, _ = _frequent(pair_counts)
-    pair_counts.unpersist()
-
-    own = frame[["ordinary", "toxic"]].to_numpy(float)
-    pooled = own.sum(axis=1, keepdims=True) / max(1.0, total.sum())
-    left = DISCOUNT * kinds / np.maximum(total, 1)
-    word = np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1) + left * pooled
-    # How much likelier each class makes a word than both together do; what has
-    # no counts of its own is as likely in either.
-    lean = np.vstack([word / pooled, np.ones((1, 2))])
-    seen, after = context[:, :2], context[:, 2:]
-    backoff = np.where(seen > 0, DISCOUNT * after / np.maximum(seen, 1), 1.0)
-    backoff[size] = 1.0
-    key = pairs["key"].to_numpy(np.int64)
-    of, n = key // (size + 1), pairs[["ordinary", "toxic"]].to_numpy(float)
-    pair = np.maximum(n - DISCOUNT, 0) / np.maximum(seen[of], 1)
-    # Relative to the shared probability of the pair, as the rest is.
-    pair /= n.sum(axis=1, keepdims=True) / np.maximum(seen[of].sum(axis=1, keepdims=True), 1)
-    return ToxicityModel(vocabulary, lean, backoff, key, np.vstack([pair, np.zeros((1, 2))]))
-
-
-def _worst_passage(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
-    """The highest log-likelihood difference per word of any passage; 0 without words."""
-    worst, words = np.zeros(len(texts)), Words(texts)
+    One row for each text and one column for each margin.
+    """
+    worst, words = np.zeros((len(texts), len(margins))), Words(texts)
     if not len(words.starts):
         return worst
-    size = len(model.vocabulary)
-    ids = _lookup(model.vocabulary, words.hashes())
-    keys = _pair_keys(words, ids, size)
-    before = keys // (size + 1)
-    at = _lookup(model.pairs, keys)
-    ordinary, toxic = (model.pair[at, c] + model.backoff[before, c] * model.word[ids, c] for c in (0, 1))
-    gain = np.log(toxic) - np.log(ordinary)
-    gain = np.sign(gain) * np.maximum(np.abs(gain) - MARGIN, 0)
+    keys = _pair_keys(words)
+    gain = _look_up(model.words, model.word_gains, keys & 0xFFFFFFFF, np.zeros(len(keys)))
+    gain = _look_up(model.pairs, model.pair_gains, keys, gain)
     docs, first, count = np.unique(words.doc, return_index=True, return_counts=True)
     # Passages of equal length, of PASSAGE_WORDS words or, in short texts, all.
     parts = np.maximum(1, count // PASSAGE_WORDS)
@@ -166,27 +190,30 @@ def _worst_passage(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
     passage = place * np.repeat(parts, count) // np.repeat(count, count)
     begins = np.flatnonzero(np.concatenate((np.ones(1, bool), (passage[1:] != passage[:-1])
                                             | (words.doc[1:] != words.doc[:-1]))))
-    mean = np.add.reduceat(gain, begins) / np.diff(np.append(begins, len(gain)))
-    worst[docs] = np.maximum.reduceat(mean, np.cumsum(parts) - parts)
+    lengths = np.diff(np.append(begins, len(gain)))
+    for column, margin in enumerate(margins):
+        clear = np.sign(gain) * np.maximum(np.abs(gain) - margin, 0)
+        worst[docs, column] = np.maximum.reduceat(np.add.reduceat(clear, begins) / lengths, np.cumsum(parts) - parts)
     return worst
 
 
-def _difference(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
+def _differences(spark: SparkSession, model: ToxicityModel, margins: tuple[float, ...]) -> Callable[[Column | str], Column]:
+    """A column function: a text's worst passage by each margin."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def difference(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<double>")
+    def differences(texts: pd.Series) -> pd.Series:
         rows = texts.tolist()
-        found = [_worst_passage(rows[piece], shared.value) for piece in groups(rows)]
-        return pd.Series(np.concatenate(found) if found else [], dtype=float)
+        return pd.Series([found for piece in groups(rows)
+                          for found in _worst_passages(rows[piece], shared.value, margins)], dtype=object)
 
-    return difference
+    return differences
 
 
-def _calibrate(bins: pd.DataFrame) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through ``x, toxic, n`` rows."""
+def _calibrate(bins: pd.DataFrame) -> tuple[float, float, float]:
+    """Loss, slope and offset of a logistic curve through ``x, toxic, n`` rows."""
     if bins["toxic"].nunique() < 2:
-        return 1.0, (-5.0 if not len(bins) or bins["toxic"].max() == 0 else 5.0)
+        return 0.0, 1.0, (-5.0 if not len(bins) or bins["toxic"].max() == 0 else 5.0)
     x = np.stack([bins["x"], np.ones(len(bins))], axis=1)
     y, n, beta = bins["toxic"].to_numpy(float), bins["n"].to_numpy(float), np.zeros(2)
     ridge = np.diag([1e-3, 1e-3])
@@ -194,7 +221,8 @@ def _calibrate(bins: pd.DataFrame) -> tuple[float, float]:
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + ridge, x.T @ (n * (y - p)) - ridge @ beta)
         beta += np.clip(step, -20, 20)
-    return float(beta[0]), float(beta[1])
+    loss = (n * np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ beta))).sum()
+    return float(loss), float(beta[0]), float(beta[1])
 
 
 def scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Callable[[Column | str], Column]:
@@ -211,12 +239,13 @@ def scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Callable[
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < sampled * 1_000_000)
     joined = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     calibration = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
-    model = _fit(spark, joined.where(~calibration).select("text", "toxic"))
-    difference = _difference(spark, model)
-    bins = (joined.where(calibration).select("toxic", F.round(difference("text"), 3).alias("x"))
-            .groupBy("toxic", "x").agg(F.count("*").alias("n")).toPandas())
-    slope, offset = _calibrate(bins)
-    return lambda text: 1 / (1 + F.exp(-(difference(text) * slope + offset)))
+    model = _fit(joined.where(~calibration).select("text", "toxic"))
+    bins = (joined.where(calibration)
+            .select("toxic", F.posexplode(_differences(spark, model, MARGINS)("text")).alias("margin", "x"))
+            .groupBy("toxic", "margin", F.round("x", 3).alias("x")).agg(F.count("*").alias("n")).toPandas())
+    _, slope, offset, margin = min((*_calibrate(bins[bins["margin"] == i]), m) for i, m in enumerate(MARGINS))
+    differences = _differences(spark, model, (margin,))
+    return lambda text: 1 / (1 + F.exp(-(differences(text)[0] * slope + offset)))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
