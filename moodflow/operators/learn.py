@@ -15,10 +15,14 @@ appear near them (within ``radius`` positions) in posts, round after round.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,7 @@ HELD_OUT_MODULUS = 5
 NUM_FEATURES = 1 << 14
 # Penalty on squared weights, chosen by leaving out a third of the training posts.
 PENALTY = 0.01
+SIGNALS = [*(f"lexicon_{lab}" for lab in LABELS), "polarity"]
 # White-space separated tokens without letters or digits, and hearts.
 SYMBOLS = r"(?<!\S)([^\sA-Za-z0-9]+|<3)(?!\S)"
 
@@ -87,6 +92,25 @@ def _index_label(col: str) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in LABELS]), F.col(col).cast("int") + 1)
 
 
+def _most_likely(model: LogisticRegressionModel) -> Callable[..., Column]:
+    """The model's class for a post, from the places of its tokens and its signals.
+
+    Spark stores the weights sparsely while many places have none, and then
+    searches all of them for every post. Here a token's weights are read by place.
+    """
+    weights, intercepts = model.coefficientMatrix.toArray().T.copy(), model.interceptVector.toArray()
+
+    @F.arrow_udf("int")
+    def most_likely(places: pa.Array, signals: pa.Array) -> pa.Array:
+        row = np.repeat(np.arange(len(places)), pc.list_value_length(places))
+        place, signal = places.flatten().to_numpy(), signals.flatten().to_numpy().reshape(len(places), -1)
+        scores = np.stack([np.bincount(row, of_class[place], len(places)) for of_class in weights.T], axis=1)
+        for value, weight in zip(signal.T, weights[NUM_FEATURES:]):
+            scores = scores + value[:, None] * weight
+        return pa.array(np.argmax(scores + intercepts, axis=1), pa.int32())
+    return most_likely
+
+
 @dataclass
 class Classifier:
     """A fitted text classifier: a Spark ML pipeline and the lexicon its features need."""
@@ -99,8 +123,10 @@ class Classifier:
 
     def predict(self, df: DataFrame, text_col: str = "text", key: str = "line_id") -> DataFrame:
         """Add ``sentiment`` predicted from the text of each row."""
-        out = self.model.transform(text_features(df, self.lex, text_col, key))
-        return out.select(*df.columns, _index_label("prediction").alias("sentiment"))
+        hashing, _, regression = self.model.stages
+        out = hashing.transform(text_features(df, self.lex, text_col, key))
+        label = _most_likely(regression)(F.unwrap_udt("tf")["indices"], F.array(*SIGNALS))
+        return out.withColumn("prediction", label).select(*df.columns, _index_label("prediction").alias("sentiment"))
 
     def save(self, path: str) -> None:
         """Save pipeline and lexicon under ``path``, a new folder."""
@@ -114,10 +140,9 @@ class Classifier:
 
 
 def _pipeline(penalty: float) -> Pipeline:
-    signals = [f"lexicon_{lab}" for lab in LABELS] + ["polarity"]
     return Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES, binary=True),
-        VectorAssembler(inputCols=["tf", *signals], outputCol="features"),
+        VectorAssembler(inputCols=["tf", *SIGNALS], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
                            regParam=penalty, standardization=False, maxIter=30),
     ])
@@ -139,7 +164,9 @@ def train_classifier(pooled: DataFrame, lexicon: DataFrame,
     train = feats.where(~F.col("held_out"))
     if train.isEmpty():
         raise ValueError("no rated post to learn from")
-    model = _pipeline(penalty).fit(train)
+    # Fitting reads the posts dozens of times, and each task returns a value for every weight:
+    # one task per core, however many partitions the shuffle made.
+    model = _pipeline(penalty).fit(train.coalesce(train.sparkSession.sparkContext.defaultParallelism))
 
     def share(hit: Column) -> Column:
         return F.avg(hit.cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodflow.operators.graph import connected_components
-from moodflow.operators.learn import Classifier, pool_ratings, post_labels
+from moodflow.operators.learn import Classifier, pool_ratings, post_labels, text_features, train_classifier
 from moodflow.operators.store import WordCountStore
 from moodflow.operators.subjects import subjects
 from moodflow.plans import model_jobs, serving_jobs
@@ -138,6 +138,36 @@ def test_a_saved_classifier_labels_a_stream_alike(spark, tiny):
     assert_same_rows(labels, outside.collect())
 
 
+def test_fitting_takes_a_task_per_core_and_labels_follow_the_model(spark):
+    # made-up ratings
+    moods = {"positive": "lovely sunny \u2764", "negative": "awful rainy", "neutral": "plain"}
+    rows = [(i, i, f"{moods[mood]} word{i}", mood) for i, mood in enumerate(list(moods) * 20)]
+    rated = spark.createDataFrame(rows, "rating_id long, post_id long, text string, rating string")
+    lexicon = spark.createDataFrame([(1, "lovely", "polarity", 50.0)],
+                                    "lexicon_id long, term string, kind string, weight double")
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    spark.sparkContext.setJobGroup("fitting", "fit a classifier")
+    try:
+        classifier, _ = train_classifier(pool_ratings(rated), lexicon)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("fitting")
+              for s in tracker.getJobInfo(j).stageIds]
+    passes = [s.numTasks for s in stages if s and s.name.startswith("treeAggregate")]
+    assert passes and max(passes) <= cores
+
+    posts = rated.select("post_id", "text").unionByName(spark.createDataFrame(
+        [(100, ""), (101, "unknown words only"), (102, "lovely awful lovely")], "post_id long, text string"))
+    given = {r.post_id: r.sentiment for r in classifier.predict(posts, key="post_id").collect()}
+    model = classifier.model.transform(text_features(posts, classifier.lex, key="post_id"))
+    assert given == {r.post_id: ("positive", "neutral", "negative")[int(r.prediction)]
+                     for r in model.select("post_id", "prediction").collect()}
+    assert {given[i] for i in range(60)} == set(moods)
+
+
 def test_subjects_are_told_apart(spark):
     about = [["river", "bridge", "harbour", "boats"], ["engine", "wheels", "garage", "brakes"]]
     rows = [(about[i % 2][i // 2 % 4:] + about[i % 2][:2] + ["lovely"], ("positive", "negative")[i % 2])
