archive_backfill_counts: count posts where their window is

Symptom: Rebuilding the archive counts spilled to disk. Each map task held the counts of a whole scan split in its hash table, though almost no word occurs twice in a 2-second window, so nothing got smaller before the shuffle.
Evidence: On 1.76 million archive lines (233 MB, 8 tasks sharing a 3 GB heap) the counting stage spilled 394 MB and shuffled 505 MB in 25.5 million rows, of which 24.6 million were left in the end.
Fix: Posts, which are far smaller than their counts, are shuffled by window and counted there, 20,000 to a task. Posts without a time and windows of more posts than that are counted where they are and then added up, so no task gets them all.
Effect: at 1 GB of input CPU 884 -> 796 s, shuffle 1.32 -> 0.40 GB, spill 0.69 -> 0.00 GB, read 1.21 -> 1.94 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 839 -> 126 MB; at 6 GB of input CPU 3869 -> 3053 s, shuffle 7.47 -> 2.32 GB, spill 5.75 -> 0.00 GB, read 6.51 -> 11.39 GB, longest task 80 -> 24 s, peak JVM execution memory of a task 1711 -> 151 MB; with hot keys, at 1 GB of input CPU 837 -> 815 s, shuffle 1.32 -> 0.40 GB, spill 0.69 -> 0.00 GB, read 1.21 -> 1.94 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 839 -> 126 MB.

@@ -20,13 +20,36 @@ from moodflow.sources.versions import latest_path, publish_version
 
 TERM_COLUMN = {SENTIMENT: None, TAG_SENTIMENT: "tag", WORD_SENTIMENT: "word"}
 
+# Posts that one task counts; each brings the task's hash tables a row per tag and word.
+POSTS_PER_TASK = 20_000
+
+
+def counts_by_window(posts: DataFrame, lex: Lexicon, per_task: int = POSTS_PER_TASK) -> DataFrame:
+    """``all_counts`` of posts (``line_id, text, created_at``) in their creation-time windows.
+
+    Few words occur twice in a 2-second window, so the counts have nearly as
+    many rows as the posts have words. Posts are brought together by window
+    and counted there, and the counts themselves are never shuffled. Posts
+    without a time, and windows of more than ``per_task`` posts, would all go
+    to one task; they are counted where they are and then added up.
+    """
+    windowed = with_window(posts, "created_at")
+    window = F.unix_micros("window_end")
+    crowded = [r.window for r in windowed.where("window_end IS NOT NULL").groupBy(window.alias("window"))
+               .count().where(F.col("count") > per_task).collect()]
+    apart = F.col("window_end").isNull() | window.isin(crowded)
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, posts.count() // per_task + 1)
+    together = windowed.where(~apart).repartition(tasks, "window_end")
+    return (all_counts(enrich(together, lex, outside=("window_end",)))
+            .unionByName(all_counts(enrich(windowed.where(apart), lex))))
+
 
 def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target: str) -> DataFrame:
     """Write the three count tables and the quarantined lines as a new version under ``target``.
 
     Each run writes ``{target}/version=<id>/counts`` (the three tables as
     ``table_name=sentiment|tag_sentiment|word_sentiment`` partitions, written
-    by one job from one aggregate) and ``.../rejects``, then records the
+    by one job) and ``.../rejects``, then records the
     version in ``{target}/_versions``; readers take the latest recorded
     version, so a new backfill replaces the earlier output for every reader
     without files being rewritten in place, and a failed run is never read.
@@ -46,8 +69,7 @@ def backfill(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, target:
         (classified.where(F.col("status") == archive.REJECTED).select("line_id", "reason", "value")
                    .write.parquet(f"{out}/rejects"))
         posts = classified.where(F.col("status") == archive.POST).select("line_id", "text", "created_at")
-        enriched = with_window(enrich(posts, Lexicon.load(lexicon)), "created_at")
-        all_counts(enriched).write.partitionBy("table_name").parquet(f"{out}/counts")
+        counts_by_window(posts, Lexicon.load(lexicon)).write.partitionBy("table_name").parquet(f"{out}/counts")
 
     try:
         publish_version(spark, target, write)

@@ -28,17 +28,17 @@ def with_text_features(posts: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def enrich(posts: DataFrame, lex: Lexicon, text_col: str = "text",
-           key: str = "line_id") -> DataFrame:
+           key: str = "line_id", outside: tuple[str, ...] = ()) -> DataFrame:
     """Attach ``tags, words, hits, polarity, sentiment`` to every post.
 
     A post with empty text or no words has empty arrays, polarity 0.0 and
     label 'neutral'. The result is fenced with a generator so that later
     filters on the label do not copy the text and scoring expressions into
-    several places of the plan.
+    several places of the plan; columns named ``outside`` are not fenced.
     """
     featured = with_text_features(posts, text_col)
     scored = score(featured, lex, "words", key)
-    return fence(scored)
+    return fence(scored, *outside)
 
 
 def tag_occurrences(enriched: DataFrame, key: str = "line_id") -> DataFrame:

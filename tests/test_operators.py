@@ -10,9 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moodflow.functions.records import shift_time, to_quoted_delimited
+from moodflow.functions.scoring import Lexicon
 from moodflow.functions.text import words
 from moodflow.operators import keywords
 from moodflow.operators.analytics import tag_pairs
+from moodflow.operators.backfill import counts_by_window
+from moodflow.operators.enrich import all_counts, enrich, with_window
 from moodflow.operators.sessions import block_sessions, sessions, sessions_from_partials
 from tests.conftest import assert_same_rows
 
@@ -97,3 +100,18 @@ def test_time_shift_and_quoted_records(spark):
     rec = spark.createDataFrame([("7", "a;b\nc", None)], "user_id string, text string, created_at string")
     q = rec.select(to_quoted_delimited(F.struct("user_id", "text", "created_at")).alias("q")).first().q
     assert q == '"7";"a;b\nc";"None"'
+
+
+def test_posts_are_counted_where_their_window_is(spark):
+    noon, later = datetime(2026, 1, 1, 12), datetime(2026, 1, 1, 12, 0, 2)
+    posts = spark.createDataFrame(
+        [(1, "good #a #a day", noon), (2, "good day", noon), (3, "bad", noon), (4, "bad day", later),
+         (5, "", later), (6, "good", None), (7, "good #a", None)],
+        "line_id long, text string, created_at timestamp")
+    lex = Lexicon({"good": 50, "bad": -50}, {}, [])
+    want = all_counts(with_window(enrich(posts, lex), "created_at")).collect()
+    for per_task in (1, 2, 100):   # windows with more posts than a task takes are counted apart
+        assert_same_rows(counts_by_window(posts, lex, per_task).collect(), want)
+    # The posts are shuffled by window; only those counted apart have their counts shuffled.
+    plan = counts_by_window(posts, lex)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("ENSURE_REQUIREMENTS") == 1, plan
