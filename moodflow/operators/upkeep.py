apply_delete_notices: bring counts and changes together before adding

Symptom: Taking deleted posts out of the archive counts spilled to disk. Every task held the counts that it read in a hash table before the shuffle, although each count is stored once, so nothing could be added up there; the few large tasks after the shuffle spilled again.
Evidence: On 1.76 million archive lines (233 MB, 8 tasks sharing a 3 GB heap, Spark's usual split sizes) the two correcting stages spilled 372 and 883 MB; with the rebuild of the counts, which has its own fix, the query spilled 2499 MB and shuffled 1034 MB.
Fix: Counts and changes are shuffled by their key first, about 300,000 counts to a task, and added there. The number of tasks grows with the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1309 -> 1177 s, shuffle 2.45 -> 1.48 GB, spill 0.69 -> 0.00 GB, read 2.37 -> 3.10 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 839 -> 134 MB; at 6 GB of input CPU 6257 -> 5106 s, shuffle 12.09 -> 7.27 GB, spill 9.78 -> 0.00 GB, read 13.44 -> 18.34 GB, longest task 87 -> 24 s, peak JVM execution memory of a task 885 -> 604 MB; with hot keys, at 1 GB of input CPU 1181 -> 1199 s, shuffle 2.44 -> 1.48 GB, spill 0.69 -> 0.00 GB, read 2.37 -> 3.10 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -22,6 +22,9 @@ from moodflow.sources.versions import has_update, publish_version
 
 COUNT_KEYS = ["table_name", "window_end", "term", "sentiment"]
 
+# Stored counts that one task corrects.
+COUNTS_PER_TASK = 300_000
+
 # Widest text that the database's columns hold, in characters.
 MAX_TERM, MAX_SENTIMENT = 300, 25
 
@@ -76,14 +79,25 @@ def _as_changes(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("count") != 0).withColumnRenamed("count", "change")
 
 
+def add_changes(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """``counts`` with ``changes`` added, without those that become 0.
+
+    A count meets one change at most, so they are brought together first and
+    then added; adding within the files that are read would hold every count
+    in memory and save no shuffled row.
+    """
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, counts.count() // COUNTS_PER_TASK + 1)
+    return (counts.unionByName(changes.withColumnRenamed("change", "count"))
+                  .repartition(tasks, *COUNT_KEYS)
+                  .groupBy(*COUNT_KEYS).agg(F.sum("count").alias("count"))
+                  .where(F.col("count") != 0))
+
+
 def apply_changes(spark: SparkSession, target: str, changes: DataFrame, update: str) -> None:
     """Publish the archive counts under ``target`` with ``changes`` added, once for each ``update``."""
     if has_update(spark, target, update):
         return
-    stored = read_backfill(spark, target)
-    corrected = (stored.unionByName(changes.withColumnRenamed("change", "count"))
-                       .groupBy(*COUNT_KEYS).agg(F.sum("count").alias("count"))
-                       .where(F.col("count") != 0))
+    corrected = add_changes(read_backfill(spark, target), changes)
     publish_version(spark, target, lambda path: corrected.write.partitionBy("table_name")
                     .parquet(f"{path}/counts"), update)
 

@@ -69,6 +69,23 @@ def test_corrected_counts_equal_a_rebuild(spark, request, scale):
     assert per_term.where("sum <> 0").isEmpty()
 
 
+def test_changes_are_added_after_one_shuffle(spark):
+    noon = datetime(2026, 1, 1, 12)
+    counts = spark.createDataFrame([
+        ("sentiment", noon, None, "positive", 2), ("sentiment", None, None, "positive", 3),
+        ("word_sentiment", noon, "a", "positive", 1), ("word_sentiment", noon, "b", "positive", 4)], COUNTS)
+    changes = spark.createDataFrame([
+        ("sentiment", None, None, "positive", -1), ("word_sentiment", noon, "a", "positive", -1),
+        ("word_sentiment", None, "a", "negative", 1)], COUNTS.replace("count long", "change long"))
+    got = upkeep.add_changes(counts, changes)
+    assert_same_rows(got.collect(), [
+        ("sentiment", noon, None, "positive", 2), ("sentiment", None, None, "positive", 2),
+        ("word_sentiment", noon, "b", "positive", 4), ("word_sentiment", None, "a", "negative", 1)])
+    # No task holds the counts that it reads: nothing is added up before the shuffle.
+    plan = upkeep.add_changes(counts, changes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1], plan
+
+
 def test_delete_notices_remove_every_copy(spark):
     def notice(post_id):
         return json.dumps({"delete": {"status": {"id": post_id}}})
